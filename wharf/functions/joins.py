@@ -1,0 +1,25 @@
+"""Join helpers.
+
+``broadcast_if_bounded`` is the only place the library asks for a broadcast.
+It proves the bound first with a ``limit(n + 1).count()`` probe, which reads at
+most ``n + 1`` rows, and only then hints a broadcast hash join. A side that is
+larger than the bound is returned unchanged, so the planner falls back to a
+shuffle join (sort-merge, or whatever adaptive execution picks at runtime).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be shipped to every task. A flattened
+# location dimension row is well under 100 bytes, so this stays far below the
+# executor memory a broadcast is allowed to take.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast for ``df`` only when it provably holds at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
