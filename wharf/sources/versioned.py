@@ -1,0 +1,55 @@
+"""Table folders that change by adding a version, never by overwriting.
+
+A table folder holds one sub-folder per version, ``version=<n>/``. A change
+writes the whole new content as version ``n + 1``; readers take the highest
+version. A version becomes visible only when Spark's output committer has
+moved its files into place, so a job that fails halfway leaves the previous
+version current. Nothing is deleted: a job may read the current version while
+it writes the next one (Spark refuses to overwrite a path it is reading), and
+old versions stay available until a retention job removes them.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"/version=(\d+)/")
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Committed versions of a table folder, ascending; empty when the folder does not exist."""
+    try:
+        files = spark.read.parquet(table_dir).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
+
+
+def current_version(spark: SparkSession, table_dir: str) -> int | None:
+    found = versions(spark, table_dir)
+    return found[-1] if found else None
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/version={version}"
+
+
+def exists(spark: SparkSession, table_dir: str) -> bool:
+    return current_version(spark, table_dir) is not None
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current content, or None when the table has no version yet."""
+    v = current_version(spark, table_dir)
+    return None if v is None else spark.read.parquet(version_path(table_dir, v))
+
+
+def write_version(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as the next version of ``table_dir``; returns the new version's path."""
+    v = current_version(df.sparkSession, table_dir)
+    path = version_path(table_dir, 1 if v is None else v + 1)
+    df.write.mode("errorifexists").parquet(path)
+    return path
