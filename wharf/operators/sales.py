@@ -139,29 +139,41 @@ def sales_kpis(base: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the HyperLogLog++ sketches: the 2 % error
-# budget is four standard deviations.
-APPROX_RSD = 0.005
+# Size of the HyperLogLog sketches (log2 of the register count). 2^16 registers
+# give a relative standard error of about 0.4 %, so a 2 % error budget is five
+# standard errors; small counts are kept exactly by the sketch's sparse mode.
+# A sketch is one binary aggregation buffer of at most 64 KiB per group.
+HLL_LG_K = 16
 
 
-def approx_sales_kpis(base: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Headline figures with HyperLogLog++ distinct counts: one pass, no per-distinct expansion."""
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Approximate count of distinct non-NULL values from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_sales_kpis(base: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Headline figures with sketch-based distinct counts: one pass, no per-distinct row expansion.
+
+    Exact distinct counts make Spark copy every row once per distinct column
+    (``Expand``) and shuffle on (column, value); the sketches instead merge
+    fixed-size partial states, so the shuffle carries one sketch per task.
+    """
     return base.agg(
-        F.approx_count_distinct("order_id", rsd).alias("total_orders"),
+        approx_distinct("order_id", lg_k).alias("total_orders"),
         money_sum("order_total").alias("total_revenue"),
         money_mean("order_total").alias("avg_order_value"),
-        F.approx_count_distinct("customer_id", rsd).alias("unique_customers"),
-        F.approx_count_distinct("location_id", rsd).alias("active_locations"),
-        F.approx_count_distinct("truck_id", rsd).alias("active_trucks"),
+        approx_distinct("customer_id", lg_k).alias("unique_customers"),
+        approx_distinct("location_id", lg_k).alias("active_locations"),
+        approx_distinct("truck_id", lg_k).alias("active_trucks"),
     )
 
 
-def approx_daily_unique_customers(header: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_unique_customers(header: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct loyalty customers per order date over the whole history."""
     return (
         header.select(F.to_date("order_ts").alias("order_date"), "customer_id")
         .groupBy("order_date")
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("unique_customers"))
+        .agg(approx_distinct("customer_id", lg_k).alias("unique_customers"))
         .orderBy("order_date")
     )
 
