@@ -57,3 +57,31 @@ def test_refresh_twice_reports_zeros(spark, scratch):
     assert versioned.versions(spark, f"{scratch}/t") == [1, 2]
     assert sorted((tuple(r) for r in versioned.read_current(spark, f"{scratch}/t").collect()), key=repr) == [
         (1, "a"), (1, "a"), (2, None)]
+
+
+def test_table_maintenance_helpers(spark, scratch):
+    import gzip
+    import os
+
+    from pyspark.sql import functions as F
+
+    from wharf.operators import tables
+    from wharf.sources.hr_files import read_staged_files
+
+    os.makedirs(f"{scratch}/stage")
+    with gzip.open(f"{scratch}/stage/a.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write("h1,h2\nx,1\n\ny,2\n")
+    with open(f"{scratch}/stage/b.csv", "w", encoding="utf-8") as fh:
+        fh.write("h1,h2\r\nz,3")
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_number, r.line)
+                 for r in read_staged_files(spark, f"{scratch}/stage").collect())
+    assert got == [("a.csv.gz", 1, "h1,h2"), ("a.csv.gz", 2, "x,1"), ("a.csv.gz", 3, ""), ("a.csv.gz", 4, "y,2"),
+                   ("b.csv", 1, "h1,h2\r"), ("b.csv", 2, "z,3")]
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k bigint, v string")
+    upd = tables.update_where(df, F.col("k") == 2, {"v": "b"}).collect()
+    assert [tuple(r) for r in upd] == [(1, "a"), (2, "b")]
+    versioned.write_version(df, f"{scratch}/t")
+    new = tables.overwrite_rows(spark, spark.createDataFrame([("3", "c")], "k string, v string"), f"{scratch}/t")
+    assert [tuple(r) for r in new.collect()] == [(3, "c")] and new.schema["k"].dataType.typeName() == "long"
+    assert tables.query_inventory(df, F.col("k") == 1, ["v"]).collect()[0].v == "a"

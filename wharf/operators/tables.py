@@ -34,6 +34,36 @@ def snapshot_tables(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     return spark.createDataFrame(report, "table_name string, created boolean, row_count bigint")
 
 
+def update_where(df: DataFrame, condition, assignments: dict) -> DataFrame:
+    """Rows matching ``condition`` get the new values; every other row is unchanged.
+
+    ``assignments`` maps a column to a Column or literal; values keep the column's type.
+    """
+    return df.withColumns(
+        {
+            c: F.when(condition, v if hasattr(v, "cast") and not isinstance(v, str) else F.lit(v))
+            .otherwise(F.col(c))
+            .cast(df.schema[c].dataType)
+            for c, v in assignments.items()
+        }
+    )
+
+
+def overwrite_rows(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
+    """Replace all rows of a versioned table, keeping its schema; returns the new content."""
+    current = versioned.read_current(spark, table_dir)
+    aligned = rows if current is None else rows.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema.fields]
+    )
+    return spark.read.parquet(versioned.write_version(aligned, table_dir))
+
+
+def query_inventory(snapshot: DataFrame, where=None, columns=None) -> DataFrame:
+    """Filter and project an object listing snapshot (the listing is a table, not a command)."""
+    rows = snapshot if where is None else snapshot.where(where)
+    return rows if columns is None else rows.select(*columns)
+
+
 def redate_latest(df: DataFrame, column: str, as_of: datetime | str | None = REDATE_AS_OF) -> DataFrame:
     """Move every row on the column's maximum value to midnight of as_of's date minus one day.
 
@@ -42,8 +72,7 @@ def redate_latest(df: DataFrame, column: str, as_of: datetime | str | None = RED
     """
     target = midnight(parse_as_of(as_of, REDATE_AS_OF)) - timedelta(days=1)
     latest = df.agg(F.max(column)).scalar()
-    new_value = F.when(F.col(column) == latest, ts_lit(target).cast(df.schema[column].dataType))
-    return df.withColumn(column, new_value.otherwise(F.col(column)))
+    return update_where(df, F.col(column) == latest, {column: ts_lit(target)})
 
 
 def redate_latest_orders(spark: SparkSession, orders_dir: str, as_of: datetime | str | None = REDATE_AS_OF) -> DataFrame:
