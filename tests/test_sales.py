@@ -96,6 +96,7 @@ def test_top_items_weight_lines_by_repeated_headers(spark):
 
 
 def test_recent_orders_names_and_order(spark):
+    # Customer names are made up for the test; the padding is kept as stored.
     customers = spark.createDataFrame([(50, " Ann", "Lee "), (51, None, "Kim")],
                                       "customer_id bigint, first_name string, last_name string")
     got = sales.recent_orders(_base(spark, ROWS), customers, n=3).collect()

@@ -35,8 +35,7 @@ def dangling_references(objects: DataFrame, group: str = DEFAULT_GROUP) -> DataF
 
     ``referent_listed`` tells whether the missing object is in the listing at all.
     """
-    members = replication_group_members(objects.select("object_id", "object_kind", "object_name", "container",
-                                                       "replication_group"), group)
+    members = replication_group_members(objects, group)
     member_names = members.select(F.col("qualified_name").alias("referent")).distinct()
     refs = (
         objects.where(F.col("replication_group") == F.lit(group))
