@@ -141,7 +141,8 @@ def sales_dashboard_run(
     output_dir = output_dir or run_folder(spark, "sales-dashboard")
     base = _base(spark, data_dir, period, as_of, city, country).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        unfiltered = _base(spark, data_dir, period, as_of)
+        # Location options ignore the location filter; without one they share the persisted base.
+        unfiltered = base if city is None and country is None else _base(spark, data_dir, period, as_of)
         by_country = sales.revenue_by_country(base)
         by_channel = sales.orders_by_channel(base)
         reports = {
