@@ -158,3 +158,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(id_col, "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """docs with one document of each group. Rows without an id stay; rows that share one stay if any of them is kept."""
+    judged = near_duplicates(docs, id_col, text_col).groupBy(id_col).agg(F.max("kept").alias("kept"))
+    dropped = judged.where("not kept").select(F.col(id_col).alias("dropped_id"))
+    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")

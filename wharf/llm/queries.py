@@ -21,6 +21,7 @@ from wharf.llm import (
     near,
     packed_ids,
     quality,
+    repeats,
     toxicity,
 )
 from wharf.session import run_folder
@@ -108,3 +109,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in long passages that occur more than once, and a digest of the rest."""
+    return repeats.remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
