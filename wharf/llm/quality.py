@@ -145,7 +145,8 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that pass, with their failing lines removed and all columns of docs."""
-    judged = judge(docs, text_col).where("kept")
+    # The partition number keeps the optimizer from copying the whole verdict into the filter, many times over.
+    judged = judge(docs, text_col).withColumn("partition", F.spark_partition_id()).where("kept and partition >= 0")
     return judged.select(
         *(F.col("cleaned_text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns)
     )
