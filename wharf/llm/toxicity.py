@@ -31,6 +31,8 @@ STEM_BYTES = (4, 6)
 MIN_TEXTS, MIN_DEVIATIONS = 8, 4.0
 """A term has a weight if that many texts of the sample hold it, and their share of label 1 lies that many standard errors off the sample's."""
 EPOCHS, BATCH_ROWS, STEP, SHRINK = 12, 256, 0.02, 2e-5
+MIN_STEPS = 800
+"""Small samples are gone through more often, until that many batches were learned from."""
 
 
 class Model(NamedTuple):
@@ -86,8 +88,9 @@ def fit(terms: np.ndarray, begins: np.ndarray, labels: np.ndarray) -> Model:
     mask = known[terms]
     counts = np.diff(np.concatenate([[0], np.cumsum(mask)])[begins])
     terms, begins = place[terms[mask]], np.concatenate([[0], np.cumsum(counts)])
-    for _ in range(EPOCHS if len(params) else 0):
-        for rows in np.array_split(rng.permutation(len(labels)), -(-len(labels) // BATCH_ROWS)):
+    n_batches = -(-len(labels) // BATCH_ROWS)
+    for _ in range(max(EPOCHS, MIN_STEPS // n_batches) if len(params) else 0):
+        for rows in np.array_split(rng.permutation(len(labels)), n_batches):
             sizes = counts[rows]
             ends = np.concatenate([[0], np.cumsum(sizes)])
             own = terms[np.arange(ends[-1]) + np.repeat(begins[rows] - ends[:-1], sizes)]
@@ -104,7 +107,7 @@ def fit(terms: np.ndarray, begins: np.ndarray, labels: np.ndarray) -> Model:
             squares += 0.001 * (slope**2 - squares)
             params -= STEP * (moments / (1 - 0.9**steps)) / (np.sqrt(squares / (1 - 0.999**steps)) + 1e-6)
             params = np.sign(params) * np.maximum(np.abs(params) - SHRINK, 0)
-            bias -= STEP * error.sum()
+            bias -= 10 * STEP * error.sum()
     model = Model(bias, np.zeros(TERMS), np.zeros((TERMS, RANK)))
     model.weights[known], model.vectors[known] = params[:, 0], params[:, 1:]
     return model
