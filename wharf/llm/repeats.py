@@ -33,7 +33,7 @@ MATCH_BYTES = 400
 PREFIX_BYTES = 256
 BATCHES = 4
 """Batches that a whole corpus is added in."""
-BUCKET_KEYS = 4_000_000
+BUCKET_KEYS = 1_000_000
 """Keys that one task sorts at a time, on average."""
 
 

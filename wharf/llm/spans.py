@@ -22,7 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODES_LOWER = _BYTE_CODES[_LOWER]
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 """Texts are worked on in chunks of about this size, so arrays of eight bytes per character stay small."""
 
 SPACE = np.zeros(256, dtype=bool)
