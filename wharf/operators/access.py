@@ -33,14 +33,13 @@ def role_edges(objects: DataFrame) -> DataFrame:
     return edges.join(names, "granted", "left_semi").select("role", "granted").distinct()
 
 
-def role_closure(edges: DataFrame, work_dir: str | None = None, max_depth: int | None = None) -> DataFrame:
+def role_closure(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Every (role, inherited_role) pair reachable by one or more edges, with the fewest edges.
 
     ``edges`` has columns ``role`` and ``granted``. A role in a cycle does not
     list itself. Each search level is written to ``work_dir/pairs/depth=<d>``
     (by default a fresh folder under the shared checkpoint folder) and read
-    back, which cuts the lineage. ``max_depth`` stops early only when given; by
-    default the search runs until no new pair appears.
+    back, which cuts the lineage. The search runs until no new pair appears.
     """
     spark = edges.sparkSession
     work_dir = work_dir or run_folder(spark, "role-closure")
@@ -53,7 +52,7 @@ def role_closure(edges: DataFrame, work_dir: str | None = None, max_depth: int |
     )
     first.write.mode("errorifexists").parquet(f"{pairs}/depth=1")
     depth = 1
-    while max_depth is None or depth < max_depth:
+    while True:
         frontier = spark.read.parquet(f"{pairs}/depth={depth}")
         found = spark.read.parquet(pairs).select("role", "inherited_role")
         step = (
@@ -98,55 +97,30 @@ def qualified_name(container: str = "container", name: str = "object_name"):
     return F.when(F.col(container).isNull(), F.col(name)).otherwise(F.concat(F.col(container), F.lit("."), F.col(name)))
 
 
-def securable_objects(objects: DataFrame) -> DataFrame:
-    """Objects grants can name: qualified name, kind, container and creation time."""
-    return objects.select(
-        qualified_name().alias("object_name"),
-        "object_kind",
-        "container",
-        F.col("created_on").alias("created_at"),
-    )
-
-
 def effective_privileges(grants: DataFrame, objects: DataFrame, closure: DataFrame) -> DataFrame:
-    """Expand grants into (role, privilege, object_kind, object_name, granted_role) rows.
-
-    ``grants``: ``role, privileges, scope, object_kind, target, granted_at``.
-    ``privileges`` is a comma-separated list. ``scope`` is ``OBJECT`` (target
-    names one object), ``ALL`` (objects of the kind in container ``target``
-    created at or before the grant) or ``FUTURE`` (those created after it).
-    Roles that inherit the grantee hold the same privileges; ``granted_role`` is
-    the role the grant was made to.
+    """Expand grants into distinct (role, privilege, object_id, object_kind, object_name) rows for live objects.
+
+    ``grants``: ``role, privileges (list), scope, object_kind, target, granted_at``. Scope ``OBJECT`` names one
+    object; ``ALL`` covers the kind's objects in the target container, or in any container of a target database,
+    that existed at the grant, and ``FUTURE`` those created later. Roles that inherit the grantee hold its
+    privileges too; deleted and unlisted roles hold and pass on nothing.
     """
-    privs = grants.select(
-        F.col("role").alias("granted_role"),
-        F.explode(F.split(F.col("privileges"), ",")).alias("privilege"),
-        "scope",
-        "object_kind",
-        "target",
-        "granted_at",
-    ).withColumn("privilege", F.upper(F.trim(F.col("privilege"))))
-    objs = securable_objects(objects)
-    single = (
-        privs.where(F.col("scope") == "OBJECT")
-        .withColumnRenamed("target", "object_name")
-        .join(objs.drop("container", "created_at"), ["object_name", "object_kind"])
-        .select("granted_role", "privilege", "object_kind", "object_name")
-    )
-    timed = (
-        privs.where(F.col("scope").isin("ALL", "FUTURE"))
-        .withColumnRenamed("target", "container")
-        .join(objs, ["container", "object_kind"])
-        .where(
-            ((F.col("scope") == "ALL") & (F.col("created_at") <= F.col("granted_at")))
-            | ((F.col("scope") == "FUTURE") & (F.col("created_at") > F.col("granted_at")))
-        )
-        .select("granted_role", "privilege", "object_kind", "object_name")
-    )
-    direct = single.unionByName(timed).distinct()
-    holders = closure.select(F.col("inherited_role").alias("granted_role"), "role")
-    inherited = direct.join(holders, "granted_role").select(
-        "role", "privilege", "object_kind", "object_name", "granted_role"
+    live = objects.where(F.col("deleted_on").isNull())
+    securables = live.select("object_id", "object_kind", "container", "created_on", qualified_name().alias("object_name"))
+    database = F.substring_index("container", ".", 1)
+    places = securables.where("container is not null").withColumn("target", F.explode(F.array_distinct(F.array("container", database))))
+    roles = active_roles(objects).select(F.col("object_name").alias("role")).distinct()
+    given = (
+        grants.join(roles, "role", "left_semi")
+        .select("role", F.explode("privileges").alias("privilege"), "scope", "object_kind", "target", "granted_at")
+        .where("privilege is not null")
+        .distinct()
     )
-    own = direct.select(F.col("granted_role").alias("role"), "privilege", "object_kind", "object_name", "granted_role")
-    return own.unionByName(inherited).distinct()
+    columns = ["role", "privilege", "object_id", "object_kind", "object_name"]
+    single = given.where("scope = 'OBJECT'").withColumnRenamed("target", "object_name").join(securables, ["object_name", "object_kind"])
+    timed = given.where("scope in ('ALL', 'FUTURE')").join(places, ["target", "object_kind"])
+    timed = timed.where("(scope = 'ALL') = (created_on <= granted_at)")
+    direct = single.select(*columns).unionByName(timed.select(*columns)).distinct()
+    holders = closure.select(F.col("role").alias("holder"), F.col("inherited_role").alias("role"))
+    inherited = direct.join(holders, "role").drop("role").withColumnRenamed("holder", "role")
+    return direct.unionByName(inherited).distinct()

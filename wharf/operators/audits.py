@@ -241,18 +241,20 @@ def failed_tasks(tasks: DataFrame, as_of: datetime | str | None = None, days: in
     start = parse_as_of(as_of) - timedelta(days=days)
     return (
         tasks.where((F.col("state") == F.lit("FAILED")) & at_or_after("query_start_time", start))
-        .orderBy(F.desc_nulls_first("query_start_time"), F.asc_nulls_first("name"))
+        .orderBy(F.desc_nulls_first("query_start_time"), F.asc_nulls_first("run_id"))
     )
 
 
 def long_running_tasks(tasks: DataFrame, as_of: datetime | str | None = None, days: int = 7) -> DataFrame:
     """Succeeded task runs of the last ``days`` with their duration in whole seconds, longest first.
 
-    The duration is the number of whole seconds elapsed between start and completion.
+    Both times are cut down to the second first, so the duration counts the second boundaries between them.
     """
     start = parse_as_of(as_of) - timedelta(days=days)
-    seconds = F.timestamp_diff("SECOND", F.col("query_start_time"), F.col("completed_time"))
+    seconds = F.timestamp_diff(
+        "SECOND", F.date_trunc("second", "query_start_time"), F.date_trunc("second", "completed_time")
+    )
     runs = tasks.where((F.col("state") == F.lit("SUCCEEDED")) & at_or_after("query_start_time", start))
     return runs.select(seconds.alias("duration_seconds"), *tasks.columns).orderBy(
-        F.desc_nulls_first("duration_seconds"), F.asc_nulls_first("name")
+        F.desc_nulls_first("duration_seconds"), F.asc_nulls_first("run_id")
     )

@@ -89,19 +89,13 @@ def segment_row_filter(
 ) -> DataFrame:
     """Customer rows ``role`` may see: all for the bypass role, else rows of its mapped segments.
 
-    A left semi join, so repeated mapping entries never repeat a row and the
-    output is always a subset of the input. The mapping is reduced to the
-    role's distinct segments first; it is a policy table of bounded size, which
-    the planner broadcasts.
+    The role's segments are read from the mapping, a small policy table, and
+    become a filter that reaches the scan; customers are not shuffled.
     """
     if role == bypass_role:
         return customers
-    segments = (
-        mapping.where(F.col("sales_role") == F.lit(role))
-        .select(F.col("market_segment").alias("c_mktsegment"))
-        .distinct()
-    )
-    return customers.join(segments, "c_mktsegment", "left_semi").select(*customers.columns)
+    segments = mapping.where(F.col("sales_role") == F.lit(role)).select("market_segment").distinct().collect()
+    return customers.where(F.col("c_mktsegment").isin([row["market_segment"] for row in segments]))
 
 
 def accepted_tags(assignments: DataFrame, allowed: DataFrame) -> DataFrame:

@@ -112,14 +112,16 @@ def publish_share(
 ) -> DataFrame:
     """Write the allow-listed tables to the share folder; returns (table_name, row_count) written.
 
-    Tables must already carry the consumer's row policies. Each publish is a
-    new version of the table's share folder; the count is read back from it.
+    Tables must already carry the consumer's row policies. Every publish takes a
+    share folder of its own and fails if a table is already there, so consumers
+    never see rows that an earlier, wider policy let through.
     """
     allowed = set(allow_list)
     manifest = []
     for name, df in tables.items():
         if name not in allowed:
             continue
-        path = versioned.write_version(df, f"{share_dir.rstrip('/')}/{name}")
+        path = f"{share_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
         manifest.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(manifest, "table_name string, row_count bigint")

@@ -30,7 +30,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharf.functions.joins import broadcast_if_bounded
 from wharf.functions.money import MONEY, money_mean, money_sum
 from wharf.functions.time import DEFAULT_AS_OF, add_months, at_or_after, midnight, parse_as_of
 
@@ -82,10 +81,11 @@ def filter_period(header: DataFrame, period: str = DEFAULT_PERIOD, as_of: dateti
 
 
 def filter_location(base: DataFrame, city: str | None = None, country: str | None = None) -> DataFrame:
-    """Optional exact-text filter on both city and country."""
-    if city is None and country is None:
-        return base
-    return base.where((F.col("city") == F.lit(city)) & (F.col("country") == F.lit(country)))
+    """Optional exact-text filter on city and country; a name that is not given does not restrict."""
+    for column, name in (("city", city), ("country", country)):
+        if name is not None:
+            base = base.where(F.col(column) == F.lit(name))
+    return base
 
 
 def enrich_orders(header: DataFrame, geography: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def enrich_orders(header: DataFrame, geography: DataFrame) -> DataFrame:
     orders = header.select(
         "order_id", "order_ts", "location_id", "truck_id", "customer_id", "order_channel", "order_total"
     )
-    return orders.join(broadcast_if_bounded(geography), "location_id").select(*BASE_COLUMNS)
+    return orders.join(geography, "location_id").select(*BASE_COLUMNS)
 
 
 def base_rows(
@@ -198,7 +198,7 @@ def top_menu_items(base: DataFrame, detail: DataFrame, items: DataFrame, n: int
     """
     per_order = base.groupBy("order_id").agg(F.count(F.lit(1)).alias("header_rows"))
     lines = detail.select("order_id", "menu_item_id", "quantity", "total_revenue_usd").join(per_order, "order_id")
-    named = lines.join(broadcast_if_bounded(items.select("menu_item_id", "menu_item_name")), "menu_item_id")
+    named = lines.join(items.select("menu_item_id", "menu_item_name"), "menu_item_id")
     weighted = named.select(
         "menu_item_name",
         (F.col("total_revenue_usd") * F.col("header_rows")).alias("revenue"),

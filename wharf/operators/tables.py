@@ -27,9 +27,9 @@ def snapshot_tables(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     report = []
     for name, df in sources.items():
         table_dir = f"{target_dir.rstrip('/')}/{name}"
-        created = not versioned.exists(spark, table_dir)
+        created = versioned.read_current(spark, table_dir) is None
         if created:
-            versioned.write_version(df, table_dir)
+            df.write.mode("errorifexists").parquet(table_dir)
         report.append((name, created, versioned.read_current(spark, table_dir).count()))
     return spark.createDataFrame(report, "table_name string, created boolean, row_count bigint")
 

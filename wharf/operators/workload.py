@@ -96,8 +96,8 @@ def queued_days(load: DataFrame, as_of: datetime | str | None = None) -> DataFra
     m = month_before(parse_as_of(as_of))
     return (
         load.where(date_at_or_after("start_time", m))
-        .groupBy(F.to_date("start_time").alias("usage_date"), "warehouse_name")
-        .agg(F.sum("avg_running").alias("sum_running"), F.sum("avg_queued_load").alias("sum_queued"))
+        .groupBy(F.to_date("start_time").alias("date"), "warehouse_name")
+        .agg(*(F.sum(c).cast("decimal(38,9)").alias(n) for c, n in (("avg_running", "sum_running"), ("avg_queued_load", "sum_queued"))))
         .where(F.col("sum_queued") > 0)
     )
 

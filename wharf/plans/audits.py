@@ -80,3 +80,13 @@ def account_audit_findings(spark: SparkSession, data_dir: str, as_of=None, outpu
     path = f"{output_dir}/findings"
     findings.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def failed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task runs that failed in the last seven days, newest first."""
+    return audits.failed_tasks(read_table(spark, data_dir, "task_history"))
+
+
+def long_running_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful task runs of the last seven days with their duration, longest first."""
+    return audits.long_running_tasks(read_table(spark, data_dir, "task_history"))

@@ -45,3 +45,10 @@ def governed_share_publish(
         "nation": read_table(spark, data_dir, "nation"),
     }
     return replication.publish_share(spark, tables, share_dir)
+
+
+def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who may do what with which object: grants expanded over containers and inherited roles."""
+    objects = _objects(spark, data_dir)
+    closure = access.role_closure(access.role_edges(objects))
+    return access.effective_privileges(read_table(spark, data_dir, "grants"), objects, closure)

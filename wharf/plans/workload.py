@@ -78,3 +78,8 @@ def daily_service_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.warehouse_daily_usage(_metering(spark, data_dir), _queries(spark, data_dir))
+
+
+def queued_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days and warehouses of the last month with queued load."""
+    return workload.queued_days(read_table(spark, data_dir, "warehouse_load_history"))

@@ -23,7 +23,9 @@ def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed versions of a table folder, ascending; empty when the folder does not exist."""
     try:
         files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
 
@@ -42,9 +44,14 @@ def exists(spark: SparkSession, table_dir: str) -> bool:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current content, or None when the table has no version yet."""
+    """The current content: the highest version, or an ordinary table without versions; None when there is neither."""
     v = current_version(spark, table_dir)
-    return None if v is None else spark.read.parquet(version_path(table_dir, v))
+    try:
+        return spark.read.parquet(table_dir if v is None else version_path(table_dir, v))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_version(df: DataFrame, table_dir: str) -> str:

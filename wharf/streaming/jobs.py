@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharf.functions.joins import broadcast_if_bounded
 from wharf.functions.money import MONEY
 from wharf.operators.sales import location_geography
 from wharf.operators.workload import COPY_METHOD, PIPE_METHOD, with_size_units
@@ -56,7 +55,7 @@ ORDERS_LOG_SCHEMA = T.StructType(
 
 def _enriched_stream(orders: DataFrame, geography: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_ts", "location_id", "order_total").join(
-        broadcast_if_bounded(geography.select("location_id", "country")), "location_id"
+        geography.select("location_id", "country"), "location_id"
     ).select(F.to_date("order_ts").alias("order_date"), "country", "order_id", "order_total")
 
 
