@@ -117,12 +117,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _most_shared(sets: DataFrame) -> DataFrame:
+    """(node, size, most_shared): a set's size, and how many of its shingles any other of the sets holds.
+
+    No pair can have more in common than the smaller of its two figures.
+    """
+    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    alone = alone.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    size = F.size("shingles")
+    return sets.join(alone, "node", "left").select("node", size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("most_shared"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: n_shingles, component_id (the smallest id of its group) and kept (whether that is its own).
 
     Within a band's documents, each is first compared with one random other. That joins true groups with few
-    comparisons, however large they are. Then every pair of a band that is still in different groups, and whose
-    sketches don't rule it out, is compared, so no link between groups is missed.
+    comparisons, however large they are. Then every pair of a band that is still in different groups, and that neither
+    its sketches nor the shingles found nowhere else rule out, is compared, so no link between groups is missed.
     """
     signed = written(signatures(docs, id_col, text_col), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min(id_col).alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
@@ -140,13 +151,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = components(links)
     grouped = members.join(groups, "node", "left").select("band", "node", "sketch", F.coalesce("root", "node").alias("group"))
     open_bands = grouped.groupBy("band").agg((F.min("group") < F.max("group")).alias("open")).where("open").select("band")
-    grouped = grouped.join(open_bands, "band")
+    grouped = written(grouped.join(open_bands, "band"), "open-bands")
+    grouped = grouped.join(_most_shared(sets.join(grouped.select("node").distinct(), "node", "left_semi")), "node")
+    most = F.least("x.most_shared", "y.most_shared")
     agreement = sum((64 - F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(4)), F.lit(0))
     rest = grouped.alias("x").join(
         grouped.alias("y"),
-        (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & (agreement >= SKETCH_AGREEMENT),
+        (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group"))
+        & (100 * most >= SIMILARITY_PERCENT * (F.col("x.size") + F.col("y.size") - most))
+        & (agreement >= SKETCH_AGREEMENT),
     )
     rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    rest = written(rest, "open-pairs")
     groups = components(links.union(_confirmed(rest, sets)))
     ids = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
