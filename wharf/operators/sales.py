@@ -8,9 +8,8 @@ period and optionally to one city and country.
 Plan shape, chosen for a very large order fact and small dimensions:
 
 * The three dimensions are flattened into one location geography first
-  (450 x 70 x 14 rows here) and joined to the fact once, as a broadcast hash
-  join behind a proven row bound (:func:`broadcast_if_bounded`). Without the
-  bound the join stays a shuffle join.
+  (450 x 70 x 14 rows here) and joined to the fact once; the planner
+  broadcasts it by its measured size.
 * The period cutoff is a folded ``timestamp_ntz`` literal on ``order_ts``, so
   it reaches the Parquet scan as a pushed filter.
 * Aggregations are partial-then-final ``HashAggregate``; the busy location and
