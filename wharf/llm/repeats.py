@@ -71,6 +71,16 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, (lowest & place).astype(np.int64), prefixes
 
 
+def _runs(sampled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sampled suffixes, and for each window which of them is its own.
+
+    A later window never samples an earlier suffix, so equal ones stand side by side.
+    """
+    new = np.ones(len(sampled), dtype=bool)
+    new[1:] = sampled[1:] != sampled[:-1]
+    return sampled[new], np.cumsum(new) - 1
+
+
 def _merged(group: pa.Table) -> pa.Table:
     """Merge one bucket's arrays into one, and tell the keys that were there more than once."""
     keys = np.sort(np.concatenate([_keys(x.as_py()) for x in group["keys"]]))
@@ -100,7 +110,7 @@ class SuffixIndex:
 
         def work(ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
             _, sampled, prefixes = _windows(data, offsets)
-            rows = list(_by_bucket(np.sort(prefixes[np.unique(sampled)]), n_buckets))
+            rows = list(_by_bucket(np.sort(prefixes[_runs(sampled)[0]]), n_buckets))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b, _ in rows], pa.int32()), pa.array([_planes(k) for _, k in rows], pa.binary())], ["bucket", "keys"]
             )
@@ -137,7 +147,7 @@ def _repeated_suffixes(docs: DataFrame, text_col: str, n_buckets: int) -> KeyFil
 def _marked(data: np.ndarray, offsets: np.ndarray, repeated: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the windows around repeated suffixes, and the texts that have any."""
     starts, sampled, prefixes = _windows(data, offsets)
-    suffixes, which = np.unique(sampled, return_inverse=True)
+    suffixes, which = _runs(sampled)
     starts = starts[repeated.may_hold(prefixes[suffixes])[which]] if len(starts) else starts
     return starts, np.unique(np.searchsorted(offsets, starts, "right") - 1)
 
@@ -190,15 +200,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for k in range(batch.num_rows):
                 data = np.frombuffer(batch.column(1)[k].as_buffer(), np.uint8)
                 keys = np.unique(_window_keys(data, spread(batch.column(2)[k].values.to_numpy(), batch.column(3)[k].values.to_numpy())))
-                for bucket, part in _by_bucket(keys, n_buckets):
-                    columns = [pa.array([bucket], pa.int32()), batch.column(0).slice(k, 1), pa.array([_planes(part)], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys"])
+                rows = list(_by_bucket(keys, n_buckets))
+                columns = [
+                    pa.array([b for b, _ in rows], pa.int32()),
+                    pa.array([batch.column(0)[k].as_py()] * len(rows), pa.int64()),
+                    pa.array([_planes(part) for _, part in rows], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys"])
 
     def answered(group: pa.Table) -> pa.Table:
         parts = [_keys(x.as_py()) for x in group["keys"]]
         keys = np.sort(np.concatenate(parts))
-        twice = np.unique(keys[1:][keys[1:] == keys[:-1]])
-        answers = [np.packbits(np.isin(part, twice, assume_unique=True)).tobytes() for part in parts]
+        twice = keys[1:][keys[1:] == keys[:-1]]
+        # The search costs as much as the part is long, however many parts a bucket has.
+        answers = [np.packbits(np.searchsorted(twice, part, "right") > np.searchsorted(twice, part)).tobytes() for part in parts]
         sizes = pa.array([len(part) for part in parts], pa.int64())
         return pa.table([group["block"], group["bucket"], sizes, pa.array(answers, pa.binary())], ["block", "bucket", "n", "bits"])
 
