@@ -124,3 +124,20 @@ def effective_privileges(grants: DataFrame, objects: DataFrame, closure: DataFra
     holders = closure.select(F.col("role").alias("holder"), F.col("inherited_role").alias("role"))
     inherited = direct.join(holders, "role").drop("role").withColumnRenamed("holder", "role")
     return direct.unionByName(inherited).distinct()
+
+
+def protected_table_readers(objects: DataFrame, privileges: DataFrame, user_roles: DataFrame) -> DataFrame:
+    """Users who can read a table or view guarded by a policy, and through how many of their roles.
+
+    ``privileges`` are the expanded grants and ``user_roles`` the users' roles, inherited ones included.
+    """
+    live = objects.where(F.col("deleted_on").isNull())
+    policies = live.where("object_kind = 'POLICY'").select(qualified_name().alias("policy"))
+    guarded = live.where("object_kind in ('TABLE', 'VIEW')").select("object_id", F.explode("depends_on").alias("policy"))
+    guarded = guarded.join(policies, "policy", "left_semi").select("object_id")
+    readers = privileges.where("privilege = 'SELECT'").join(guarded, "object_id", "left_semi")
+    return (
+        readers.join(user_roles.select("user_name", "role").distinct(), "role")
+        .groupBy("user_name", "object_id", "object_name")
+        .agg(F.count_distinct("role").alias("role_count"))
+    )

@@ -252,17 +252,20 @@ def orders_by_channel(base: DataFrame) -> DataFrame:
 def recent_orders(base: DataFrame, customers: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` newest base rows with the customer's name (NULL if unknown or incomplete).
 
-    The top-k runs before the customer join, so only ``n`` rows meet the
-    customer table; ``TakeOrderedAndProject`` keeps a bounded heap per task
-    instead of sorting the fact.
+    ``TakeOrderedAndProject`` keeps a bounded heap per task instead of sorting
+    the fact. The ``n`` customer ids are then broadcast to the customer table,
+    so it is filtered where it lies and never shuffled. All columns break ties,
+    so both uses of the newest rows see the same ones.
     """
     newest = base.select("order_id", "order_ts", "city", "country", "order_channel", "order_total", "customer_id")
-    newest = newest.orderBy(F.desc("order_ts"), F.asc("order_id")).limit(n)
-    names = customers.select(
+    ties = ("customer_id", "order_total", "order_channel", "city", "country")
+    newest = newest.orderBy(F.desc("order_ts"), F.asc("order_id"), *ties).limit(n)
+    buyers = customers.join(F.broadcast(newest.select("customer_id")), "customer_id", "left_semi")
+    names = buyers.select(
         "customer_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name")
     )
     return (
-        newest.join(names, "customer_id", "left")
+        newest.join(F.broadcast(names), "customer_id", "left")
         .select("order_id", "order_ts", "city", "country", "order_channel", "order_total", "customer_name")
         .orderBy(F.desc("order_ts"), F.asc("order_id"))
     )

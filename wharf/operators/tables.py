@@ -84,21 +84,20 @@ def redate_latest_orders(spark: SparkSession, orders_dir: str, as_of: datetime |
     return spark.read.parquet(path)
 
 
-# Versioned schema changes of the employee table, applied in order. Each is
-# plain Spark SQL over a Parquet table at a given location.
-EMPLOYEE_MIGRATIONS = (
-    ("1", "create table", "CREATE TABLE IF NOT EXISTS {table} "
-                          "(id BIGINT, name STRING, dob DATE, ssn STRING, department STRING) "
-                          "USING parquet LOCATION '{location}'"),
-    ("2", "insert seed rows", None),
-    ("3", "add created_at", "ALTER TABLE {table} ADD COLUMNS (created_at TIMESTAMP_NTZ)"),
-    ("4", "redacting view", "CREATE OR REPLACE TEMPORARY VIEW {view} AS "
-                            "SELECT id, name, dob, '*********' AS ssn, department FROM {table}"),
-)
-
-
-def insert_rows(df: DataFrame, table: str) -> None:
-    """Append rows by column name: omitted columns are NULL and values are cast to the table's types."""
+def create_table(spark: SparkSession, table: str, schema: str, location: str | None = None) -> None:
+    """Create an empty Parquet table by name, unless there is one; without a location the catalogue places it."""
+    place = "" if location is None else f" LOCATION '{location}'"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet{place}")
+
+
+def add_column(spark: SparkSession, table: str, column: str, kind: str) -> None:
+    """Add a column at the end, unless the table has it; rows already there read it as NULL."""
+    if column not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({column} {kind})")
+
+
+def insert_rows(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Append rows by column name, or replace all rows: omitted columns are NULL and values are cast to the table's types."""
     spark = df.sparkSession
     schema = spark.table(table).schema
     aligned = df.select(
@@ -107,7 +106,7 @@ def insert_rows(df: DataFrame, table: str) -> None:
             for f in schema.fields
         ]
     )
-    aligned.write.insertInto(table)
+    aligned.write.insertInto(table, overwrite=overwrite)
 
 
 def apply_employee_migrations(
@@ -117,11 +116,27 @@ def apply_employee_migrations(
 
     ``seed_rows`` carries ``id, name, dob, ssn, department`` (dates may be text).
     Returns the view's rows; rows inserted before the column was added read
-    ``created_at`` as NULL in the table and the view never shows it.
+    ``created_at`` as NULL in the table and the view never shows it. Every step
+    is left out where it was done before, so a second run changes nothing.
     """
-    for _, _, statement in EMPLOYEE_MIGRATIONS:
-        if statement is None:
-            insert_rows(seed_rows, table)
-        else:
-            spark.sql(statement.format(table=table, view=view, location=location))
+    create_table(spark, table, "id BIGINT, name STRING, dob DATE, ssn STRING, department STRING", location)
+    insert_rows(seed_rows.join(spark.table(table).select("id"), "id", "left_anti"), table)
+    add_column(spark, table, "created_at", "TIMESTAMP_NTZ")
+    spark.table(table).select("id", "name", "dob", F.lit("*********").alias("ssn"), "department").createOrReplaceTempView(view)
     return spark.table(view)
+
+
+def load_members(customers: DataFrame, table: str = "members", location: str | None = None) -> DataFrame:
+    """Make the named loyalty member table hold exactly the given customers; returns its rows.
+
+    The table is created, and gets its column ``created_at``, only where that is missing; the load leaves the
+    column empty. The view ``<table>_vw`` shows the members with their e-mail addresses hidden.
+    """
+    spark = customers.sparkSession
+    create_table(spark, table, "customer_id BIGINT, first_name STRING, last_name STRING, e_mail STRING", location)
+    add_column(spark, table, "created_at", "TIMESTAMP_NTZ")
+    insert_rows(customers.select("customer_id", "first_name", "last_name", "e_mail"), table, overwrite=True)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table}_vw AS SELECT customer_id, first_name, last_name, '*********' AS e_mail FROM {table}"
+    )
+    return spark.table(table)

@@ -52,3 +52,14 @@ def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = _objects(spark, data_dir)
     closure = access.role_closure(access.role_edges(objects))
     return access.effective_privileges(read_table(spark, data_dir, "grants"), objects, closure)
+
+
+def protected_table_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who can read tables and views guarded by a masking or row policy."""
+    objects = _objects(spark, data_dir)
+    closure = access.role_closure(access.role_edges(objects))
+    return access.protected_table_readers(
+        objects,
+        access.effective_privileges(read_table(spark, data_dir, "grants"), objects, closure),
+        access.user_effective_roles(access.user_direct_roles(objects), closure),
+    )

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wharf.operators import sales
+from wharf.operators import orders, sales
 from wharf.operators.export import export_csv, read_csv
 from wharf.session import run_folder
 from wharf.sources.tables import read_table
@@ -114,6 +114,16 @@ def channel_order_share(spark: SparkSession, data_dir: str, **params) -> DataFra
     return sales.channel_order_share(orders_by_channel(spark, data_dir, **params))
 
 
+def order_feed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, conflicting and orphaned orders of the point-of-sale feed."""
+    return orders.order_feed_issues(*(read_table(spark, data_dir, t) for t in ("order_header", "order_detail", "location_dim")))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu items that sell together, over the whole order history."""
+    return orders.items_bought_together(read_table(spark, data_dir, "order_detail"), read_table(spark, data_dir, "menu_item_dim"))
+
+
 def orders_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 100, as_of=None, **params
 ) -> DataFrame:

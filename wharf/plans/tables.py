@@ -17,3 +17,9 @@ def table_snapshot_copy(spark: SparkSession, data_dir: str, target_dir: str | No
     target_dir = target_dir or run_folder(spark, "snapshot")
     sources = {name: read_table(spark, data_dir, name) for name in SNAPSHOT_TABLES}
     return tables.snapshot_tables(spark, sources, target_dir)
+
+
+def loyalty_member_table(spark: SparkSession, data_dir: str, table: str = "members", location: str | None = None) -> DataFrame:
+    """Bring the named loyalty member table up to date with the customers; a new one is placed in ``location``."""
+    location = location or run_folder(spark, "members")
+    return tables.load_members(read_table(spark, data_dir, "customer_dim"), table, location)

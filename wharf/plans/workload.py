@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.operators import workload
+from wharf.operators import costs, workload
 from wharf.operators.workload import SERVICE_TYPES
 from wharf.sources.tables import read_table
 
@@ -83,3 +83,29 @@ def warehouse_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def queued_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days and warehouses of the last month with queued load."""
     return workload.queued_days(read_table(spark, data_dir, "warehouse_load_history"))
+
+
+def credit_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    return costs.credit_spikes(_metering(spark, data_dir), factor)
+
+
+def ingest_credits_per_tb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.ingest_credits_per_tb(read_table(spark, data_dir, "copy_history"), _metering(spark, data_dir))
+
+
+def role_credit_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.role_credit_chargeback(_metering(spark, data_dir), _queries(spark, data_dir))
+
+
+def query_pattern_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.query_pattern_costs(_queries(spark, data_dir))
+
+
+def warehouse_tuning_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return costs.warehouse_tuning_report(
+        read_table(spark, data_dir, "account_objects"),
+        _queries(spark, data_dir),
+        read_table(spark, data_dir, "warehouse_load_history"),
+        _metering(spark, data_dir),
+        as_of,
+    )
