@@ -34,5 +34,13 @@ def test_failing_lines_go_and_poor_documents_are_rejected(documents):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_short_sentences_stay(documents):
+    spoken = ["Yes, he did.", '"I know," she said.', "\"No,\" he said, \"I don't.\"", "Oh, well, so be it!", "(So he did.)", "Wait -- what is it?"]
+    text = "\n".join([*spoken, *(f'"Oh, {w}," said {w[::-1]}.' for w in set(prose(4, 60).replace(".", "").split()))])
+    symbols = "=-=-= *** =-=-= ***\n1.) -> {a} [b] ;; (c)\n. . . , , , . . ."
+    kept = {row.doc_id: row.text for row in quality.keep_good(documents([(1, text), (2, f"{text}\n{symbols}")])).collect()}
+    assert kept == {1: text, 2: text}
+
+
 def test_empty_table(documents):
     assert quality.keep_good(documents([])).count() == 0

@@ -23,7 +23,9 @@ MAX_REPEAT_PERCENT = 50
 """A text fails with more than this share of its words inside repeated three-word windows."""
 
 MAX_PUNCTUATION_SHARE = 0.15
-"""Of a line's characters that are not white space; running prose stays under 0.05."""
+"""Of a line's characters that are not white space. Marks as sentences have them do not count."""
+MIN_PUNCTUATION = 3
+"""Fewer marks never fail a line, however short."""
 
 MAX_LINK_SHARE = 0.2
 """Of a line's words that are link separators, such as the bars between menu entries."""
@@ -41,8 +43,8 @@ MIN_KEPT_SHARE = 0.7
 """Of a document's word characters that must be left after failing lines are removed."""
 
 
-_PROSE = r"[^\p{Punct}]+"
-"""Runs of anything but ASCII punctuation marks and symbols."""
+_PROSE = r"""[^!#-&(-/:-@\[-`{-~]+(?:(?<=\S)[.,;:!?](?=["')]*(?:\s|$)))?"""
+"""Runs of anything but ASCII punctuation marks and symbols, with quotation marks and the one mark that may close a word."""
 
 
 def _words(text: Column) -> Column:
@@ -53,14 +55,14 @@ def _passes(line: Column) -> Column:
     """Whether a line, given as the struct of its text and figures, passes all rules."""
     n_words, n_marks, links = line["gaps"] + 1, line["marks"], line["links"]
     return ~(
-        ((n_words >= 3) & (n_marks > MAX_PUNCTUATION_SHARE * line["chars"]))
+        ((n_words >= 3) & (n_marks >= MIN_PUNCTUATION) & (n_marks > MAX_PUNCTUATION_SHARE * line["chars"]))
         | ((links >= 2) & (links > MAX_LINK_SHARE * n_words))
         | ((n_words <= BOILERPLATE_WORDS) & line["text"].rlike(BOILERPLATE))
     )
 
 
 def _line_figures(text: Column) -> Column:
-    """Each line's text with its counts of punctuation marks, link separators, other characters than spaces, and spaces."""
+    """Each line's text with its counts of punctuation marks outside sentences, link separators, other characters than spaces, and spaces."""
 
     def figures(line: Column) -> Column:
         chars = F.length(F.replace(line, F.lit(" "), F.lit("")))
