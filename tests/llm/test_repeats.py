@@ -37,6 +37,21 @@ def test_every_repeated_string_goes(documents):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == left(texts)
 
 
+def test_filler_is_reduced_before_the_shuffle(documents, monkeypatch):
+    sizes = documents([]).sparkSession.sparkContext.accumulator(0)
+    merged = repeats._merged
+
+    def measured(group):
+        sizes.add(sum(len(x.as_py()) for x in group["keys"]))
+        return merged(group)
+
+    monkeypatch.setattr(repeats, "_merged", measured)
+    texts = {1: "-" * 50_000, 2: prose(1, 100), 3: "=" * (SIZE + 1), 4: "ab" * 300}
+    found = repeats.remove_repeats(documents(texts.items())).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 50_000, 2: 0, 3: SIZE + 1, 4: 600}
+    assert sizes.value < 10_000
+
+
 def test_rows_keep_their_other_columns(documents):
     docs = documents([(1, prose(1, 100)), (None, prose(1, 100)), (2, None), (3, "short")])
     cut = repeats.without_repeats(docs)

@@ -82,18 +82,15 @@ def _runs(sampled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _merged(group: pa.Table) -> pa.Table:
-    """Merge one bucket's arrays into one, and tell the keys that were there more than once."""
+    """Merge one bucket's arrays of distinct keys into one, and tell the keys that are in several or came as repeated."""
     keys = np.sort(np.concatenate([_keys(x.as_py()) for x in group["keys"]]))
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    again = np.unique(keys[~new])
+    again = np.unique(np.concatenate([keys[~new], *(_keys(x.as_py()) for x in group["repeated"])]))
     columns = [group["bucket"].slice(0, 1), pa.array([_planes(keys[new])], pa.binary()), pa.array([_planes(again)], pa.binary())]
     return pa.table(columns, ["bucket", "keys", "repeated"])
 
 
-def _merge(*arrays: DataFrame) -> DataFrame:
-    rows = arrays[0].select("bucket", "keys")
-    for other in arrays[1:]:
-        rows = rows.union(other.select("bucket", "keys"))
+def _merge(rows: DataFrame) -> DataFrame:
     return written(rows.groupBy("bucket").applyInArrow(_merged, "bucket int, keys binary, repeated binary"), "suffix-array")
 
 
@@ -110,15 +107,21 @@ class SuffixIndex:
 
         def work(ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
             _, sampled, prefixes = _windows(data, offsets)
-            rows = list(_by_bucket(np.sort(prefixes[_runs(sampled)[0]]), n_buckets))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in rows], pa.int32()), pa.array([_planes(k) for _, k in rows], pa.binary())], ["bucket", "keys"]
-            )
-
-        size, new = 1, _merge(map_texts(docs, work, "bucket int, keys binary", text_col, text_col))
+            # A run of one character has an equal suffix at every byte: each key leaves once, however often it is here.
+            keys, counts = np.unique(prefixes[_runs(sampled)[0]], return_counts=True)
+            rows, again = list(_by_bucket(keys, n_buckets)), dict(_by_bucket(keys[counts > 1], n_buckets))
+            columns = [
+                pa.array([b for b, _ in rows], pa.int32()),
+                pa.array([_planes(k) for _, k in rows], pa.binary()),
+                pa.array([_planes(again.get(b, keys[:0])) for b, _ in rows], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "repeated"])
+
+        size, new = 1, _merge(map_texts(docs, work, "bucket int, keys binary, repeated binary", text_col, text_col))
         found = [new]
         for other_size, other in reversed(self.levels):
-            merged = _merge(new, other)
+            # What was repeated within either is told already.
+            merged = _merge(new.union(other).withColumn("repeated", F.lit(b"")))
             found.append(merged)
             if other_size == size:
                 self.levels.pop()
