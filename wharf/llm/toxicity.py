@@ -30,6 +30,8 @@ SAMPLE_ROWS = 16_000
 STEM_BYTES = (4, 6)
 MIN_TEXTS, MIN_DEVIATIONS = 8, 4.0
 """A term has a weight if that many texts of the sample hold it, and their share of label 1 lies that many standard errors off the sample's."""
+PAIR_SHRINK = 3e-3
+"""Terms that matter only in pairs have one too: those whose vectors outlast this shrinking in a first fit over all terms of MIN_TEXTS texts."""
 EPOCHS, BATCH_ROWS, STEP, SHRINK = 12, 256, 0.02, 2e-5
 MIN_STEPS = 800
 """Small samples are gone through more often, until that many batches were learned from."""
@@ -75,12 +77,19 @@ def probability(margin: np.ndarray) -> np.ndarray:
 
 
 def fit(terms: np.ndarray, begins: np.ndarray, labels: np.ndarray) -> Model:
-    """Fit by Adam on the logistic loss; the seed is fixed, so equal samples give equal models."""
-    rng = np.random.default_rng(11)
+    """Choose the terms that matter, alone or in pairs, and fit their weights and vectors."""
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3) if len(labels) else 0.5
     texts = np.bincount(terms, minlength=TERMS)
     toxic = np.bincount(terms, np.repeat(labels, np.diff(begins)), TERMS)
-    known = (texts >= MIN_TEXTS) & (np.abs(toxic - share * texts) >= MIN_DEVIATIONS * np.sqrt(share * (1 - share) * texts))
+    often = texts >= MIN_TEXTS
+    alone = np.abs(toxic - share * texts) >= MIN_DEVIATIONS * np.sqrt(share * (1 - share) * texts)
+    paired = _fitted(terms, begins, labels, share, often, PAIR_SHRINK).vectors.any(axis=1)
+    return _fitted(terms, begins, labels, share, often & (alone | paired), SHRINK)
+
+
+def _fitted(terms: np.ndarray, begins: np.ndarray, labels: np.ndarray, share: float, known: np.ndarray, shrink: float) -> Model:
+    """Fit the known terms by Adam on the logistic loss; the seed is fixed, so equal samples give equal models."""
+    rng = np.random.default_rng(11)
     place = np.cumsum(known) - 1
     params = np.zeros((int(known.sum()), RANK + 1))
     params[:, 1:] = rng.normal(0, 0.01, (len(params), RANK))
@@ -106,7 +115,7 @@ def fit(terms: np.ndarray, begins: np.ndarray, labels: np.ndarray) -> Model:
             moments += 0.1 * (slope - moments)
             squares += 0.001 * (slope**2 - squares)
             params -= STEP * (moments / (1 - 0.9**steps)) / (np.sqrt(squares / (1 - 0.999**steps)) + 1e-6)
-            params = np.sign(params) * np.maximum(np.abs(params) - SHRINK, 0)
+            params = np.sign(params) * np.maximum(np.abs(params) - shrink, 0)
             bias -= 10 * STEP * error.sum()
     model = Model(bias, np.zeros(TERMS), np.zeros((TERMS, RANK)))
     model.weights[known], model.vectors[known] = params[:, 0], params[:, 1:]
