@@ -22,6 +22,7 @@ from wharf.llm import (
     packed_ids,
     quality,
     repeats,
+    top_k,
     toxicity,
 )
 from wharf.session import run_folder
@@ -116,3 +117,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(_texts(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth one, in steps of 1/64 so that scores are exact."""
+    embeddings = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+
+    def step(x: Column) -> Column:
+        return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(64 * x).cast("double"))
+
+    vectors = embeddings.select("vec_id", F.transform("embedding", step).alias("embedding"))
+    found = top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
