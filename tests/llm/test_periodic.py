@@ -12,18 +12,15 @@ from wharf.llm import periodic
 
 def runs_by_search(words):
     """(start, length, period) of all runs, found by trying every period."""
+    numbers = {word: k for k, word in enumerate(dict.fromkeys(words))}
+    words = np.array([numbers[w] for w in words])
     found = []
     for period in range(1, len(words) // 4 + 1):
-        start = 0
-        while start + period < len(words):
-            end = start
-            while end + period < len(words) and words[end] == words[end + period]:
-                end += 1
-            length = end - start + period
-            shorter = any(words[start : start + length - p] == words[start + p : start + length] for p in range(1, period))
-            if length >= max(6, 4 * period) and not shorter:
-                found.append((start, length, period))
-            start = max(end, start + 1)
+        equal = np.diff(np.concatenate([[0], words[:-period] == words[period:], [0]]).astype(int))
+        for start, end in zip(np.flatnonzero(equal == 1).tolist(), np.flatnonzero(equal == -1).tolist()):
+            run = words[start : end + period]
+            if len(run) >= max(6, 4 * period) and not any((run[:-p] == run[p:]).all() for p in range(1, period)):
+                found.append((start, len(run), period))
     return sorted(found, key=lambda run: (run[0], run[2]))
 
 
