@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm.bpe import sent_codec
 from wharf.llm.spans import map_texts
+from wharf.llm.storage import written
 
 STEP_LENGTHS = 1024
 """Lengths are summed within steps of this size, then over steps, so no task sorts all lengths."""
@@ -36,7 +37,7 @@ def length_histogram(docs: DataFrame, tokenizer_file: str, text_col: str = "text
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["n_tokens", "n_docs"])
 
     counted = map_texts(docs, work, "n_tokens long, n_docs long", text_col, text_col)
-    table = counted.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
+    table = written(counted.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs")), "length-counts")
     table = table.withColumns({"tokens": F.col("n_tokens") * F.col("n_docs"), "step": F.floor(F.col("n_tokens") / STEP_LENGTHS)})
     within = W.partitionBy("step").orderBy(F.desc("n_tokens"))
     longer = W.orderBy(F.desc("step")).rowsBetween(W.unboundedPreceding, -1)
