@@ -99,7 +99,10 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n_ids: int, lengths: np.ndarray
 
 
 def write_packed(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Encode all texts and write them to the folder, which must not exist yet."""
+    """Encode all texts and write them to the folder, which must not exist yet.
+
+    The folders ``part=0``, ``part=1``, ... under ``blocks`` follow the order of the ids.
+    """
     spark, codec = docs.sparkSession, sent_codec(docs, tokenizer_file)
 
     def encoded(keys: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -147,7 +150,7 @@ def write_packed(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"part int, docs array<{kind}>, sizes array<long>, bits binary, checkpoints array<int>"
-    ids.select(id_col, "ids", "part").mapInArrow(blocks, schema).write.parquet(f"{folder}/blocks")
+    ids.select(id_col, "ids", "part").mapInArrow(blocks, schema).write.partitionBy("part").parquet(f"{folder}/blocks")
 
 
 def _joined_ids(column: pa.Array) -> np.ndarray:
@@ -163,13 +166,14 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:]
 
 
-def read_packed(spark: SparkSession, folder: str, id_col: str = "doc_id") -> DataFrame:
+def read_packed(spark: SparkSession, folder: str, id_col: str = "doc_id", id_type: str = "long") -> DataFrame:
     """Decode the folder: per document its id, start (the ids of all documents before it), n_tokens and ids_crc32."""
     code = spark.read.parquet(f"{folder}/code").toArrow()
     lengths = np.zeros(code.num_rows, np.int64)
     lengths[code["id"].to_numpy()] = code["bits"].to_numpy()
     sent = spark.sparkContext.broadcast(lengths)
-    blocks = spark.read.parquet(f"{folder}/blocks")
+    columns = f"part int, docs array<{id_type}>, sizes array<long>, bits binary, checkpoints array<int>"
+    blocks = spark.read.schema(columns).parquet(f"{folder}/blocks")
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
     heads = blocks.select("part", F.col("docs")[0].alias("first"), F.xxhash64("bits", "sizes", "docs").alias("block"), size.alias("n"))
     parts = heads.groupBy("part").agg(F.sum("n").alias("n"))
@@ -189,8 +193,7 @@ def read_packed(spark: SparkSession, folder: str, id_col: str = "doc_id") -> Dat
                 yield pa.RecordBatch.from_arrays([docs, pa.array(start + ends - sizes), pa.array(sizes), pa.array(crcs, pa.int64())], names)
 
     names = [id_col, "start", "n_tokens", "ids_crc32"]
-    kind = blocks.schema["docs"].dataType.elementType.simpleString()
     located = blocks.withColumn("block", F.xxhash64("bits", "sizes", "docs")).join(starts, ["part", "block"])
     return located.select("start", "docs", "sizes", "bits", "checkpoints").mapInArrow(
-        decoded, f"`{id_col}` {kind}, start long, n_tokens long, ids_crc32 long"
+        decoded, f"`{id_col}` {id_type}, start long, n_tokens long, ids_crc32 long"
     )
