@@ -24,6 +24,24 @@ def test_ids_and_round_trip(documents, tokenizer_file, expected):
         assert (row.ids, row.text) == (expected[row.doc_id], TEXTS[row.doc_id] or "")
 
 
+def test_round_trip_in_one_pass(documents, tokenizer_file, expected, monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_FRAGMENTS", 20)
+    for row in bpe.round_trip(documents(enumerate(TEXTS)), tokenizer_file).collect():
+        assert (row.ids, row.text) == (expected[row.doc_id], TEXTS[row.doc_id] or "")
+
+
+def test_fragments_are_forgotten(tokenizer_file, monkeypatch):
+    """Texts of many different words, more than are remembered."""
+    monkeypatch.setattr(bpe, "MAX_FRAGMENTS", 50)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        codec = bpe.Codec(file.read())
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    for seed in range(8):
+        text = prose(seed, 200)
+        ids, _ = codec.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_length_histogram(documents, tokenizer_file, expected):
     sizes = [len(x) for x in expected]
     table = lengths.length_histogram(documents(enumerate(TEXTS)), tokenizer_file).cache()

@@ -16,6 +16,7 @@ starts the job and sent to the tasks; its size is that of the vocabulary.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,8 +27,11 @@ from tokenizers import Tokenizer
 
 from wharf.llm.spans import SPACE, Fingerprints, lists, map_texts, spread
 
-MAX_FRAGMENTS = 3_000_000
-"""Distinct fragments a task remembers; beyond that it forgets them all and starts anew."""
+MAX_FRAGMENTS = 1_000_000
+"""Distinct fragments a task remembers; beyond that it forgets the half that it met in the fewest chunks of text."""
+
+JOINED = 64
+"""New fragments that are encoded as one string."""
 
 
 def _byte_characters() -> dict[str, int]:
@@ -54,7 +58,8 @@ class Codec:
         self.token_sizes = np.array([len(t) for t in tokens])
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.cuts = self._certain_cuts(tokens)
-        self._forget()
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begins, self.counts, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     @staticmethod
     def _certain_cuts(tokens: list[bytes]) -> np.ndarray:
@@ -66,23 +71,43 @@ class Codec:
         return cuts
 
     def _forget(self) -> None:
-        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        """Keep the fragments met most often, half as many as may be remembered."""
+        n = MAX_FRAGMENTS // 2
+        kept = np.sort(np.argpartition(self.uses, -n)[-n:])
+        begins, counts = self.begins[kept], self.counts[kept]
+        self.ids = self.ids[spread(begins, counts)]
+        self.keys, self.counts, self.begins = self.keys[kept], counts, np.cumsum(counts) - counts
+        self.uses = self.uses[kept] // 2
+
+    def _ids(self, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all fragments, one after the other, and how many each has."""
+        # Fragments from white space to a visible character are cut from each other also when they stand together.
+        plain = SPACE[data[starts]] & ~SPACE[data[ends - 1]]
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        sizes, n_plain = (ends - starts)[order], int(plain.sum())
+        text = data[spread(starts[order], sizes)].tobytes()
+        borders = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = borders[np.unique(np.concatenate([np.arange(0, n_plain, JOINED), np.arange(n_plain, len(order) + 1)]))].tolist()
+        found = self.tokenizer.encode_batch_fast(
+            [text[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], add_special_tokens=False
+        )
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in found])
+        firsts = np.searchsorted(np.cumsum(self.token_sizes[ids]), borders, "right")
+        counts = np.empty(len(order), np.int64)
+        counts[order] = np.diff(firsts)
+        begins = np.empty(len(order), np.int64)
+        begins[order] = firsts[:-1]
+        return ids[spread(begins, counts)], counts
 
     def _learn(self, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> None:
         """Encode the fragments of these new keys, which are sorted, and remember their ids."""
-        text = data.tobytes()
-        found = self.tokenizer.encode_batch_fast(
-            [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], add_special_tokens=False
-        )
-        ids = [x.ids for x in found]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        new = np.fromiter((i for x in ids for i in x), np.int32, int(counts.sum()))
+        ids, counts = self._ids(starts, ends, data)
         at = np.searchsorted(self.keys, keys)
-        self.places = np.insert(self.places, at, len(self.begins) - 1 + np.arange(len(keys)))
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at, counts)
+        self.uses = np.insert(self.uses, at, 0)
         self.keys = np.insert(self.keys, at, keys)
-        self.ids = np.concatenate([self.ids, new])
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the index of each text's first id, then the end."""
@@ -100,10 +125,11 @@ class Codec:
         new = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), dtype=bool)
         if new.any():
             self._learn(keys[new], starts[where[new]], ends[where[new]], data)
-        place = self.places[np.searchsorted(self.keys, keys)][which]
-        counts = self.begins[place + 1] - self.begins[place]
+        place = np.searchsorted(self.keys, keys)
+        self.uses[place] += 1
+        begins, counts = self.begins[place][which], self.counts[place][which]
         total = np.concatenate([[0], np.cumsum(counts)])
-        return self.ids[spread(self.begins[place], counts)], total[np.searchsorted(starts, offsets)]
+        return self.ids[spread(begins, counts)], total[np.searchsorted(starts, offsets)]
 
     def decode(self, ids: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The UTF-8 bytes of all texts, and the offset of each text's first byte, then the end."""
@@ -123,6 +149,7 @@ def sent_codec(docs: DataFrame, tokenizer_file: str) -> Callable[[], Codec]:
 
     def codec() -> Codec:
         if name not in _CODECS:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core; more threads only take memory.
             _CODECS[name] = Codec(sent.value)
         return _CODECS[name]
 
@@ -139,6 +166,24 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     return map_texts(docs, work, f"`{id_col}` {{id}}, ids array<int>", id_col, text_col)
 
 
+def _decoded(codec: Codec, ids: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The text of each stretch of ids; bytes that are not UTF-8 become U+FFFD."""
+    data, offsets = codec.decode(ids, firsts)
+    text = data.tobytes()
+    return pa.array([text[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id column, ``ids`` and the ``text`` decoded from them, to check a tokenizer on a corpus in one pass."""
+    codec = sent_codec(docs, tokenizer_file)
+
+    def work(keys: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids, firsts = codec().encode(data, offsets)
+        yield pa.RecordBatch.from_arrays([keys, lists(ids, firsts), _decoded(codec(), ids, firsts)], [id_col, "ids", "text"])
+
+    return map_texts(docs, work, f"`{id_col}` {{id}}, ids array<int>, text string", id_col, text_col)
+
+
 def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id") -> DataFrame:
     """The id column, ``ids`` and the ``text`` decoded from them; bytes that are not UTF-8 become U+FFFD."""
     codec = sent_codec(encoded, tokenizer_file)
@@ -149,10 +194,8 @@ def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id") -> D
                 part = batch.slice(first, 512)
                 ids = part.column(1)
                 firsts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
-                data, offsets = codec().decode(ids.flatten().to_numpy(), firsts)
-                text = data.tobytes()
-                texts = [text[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], [id_col, "ids", "text"])
+                texts = _decoded(codec(), ids.flatten().to_numpy(), firsts)
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, texts], [id_col, "ids", "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, text string")

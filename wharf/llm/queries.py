@@ -104,7 +104,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
-    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer_file()), tokenizer_file())
+    decoded = bpe.round_trip(_texts(spark, data_dir), tokenizer_file())
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),

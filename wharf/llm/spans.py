@@ -22,9 +22,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODES_LOWER = _BYTE_CODES[_LOWER]
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 """Texts are worked on in chunks of about this size, so arrays of eight bytes per character stay small."""
 
+BATCH_ROWS = 1000
+"""Texts sent to a Python worker at once. Spark's own default of 10,000 takes tens of megabytes a task, several times over."""
+
 SPACE = np.zeros(256, dtype=bool)
 """Bytes that separate words: space and the ASCII controls 0x09 to 0x0D."""
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -65,19 +68,26 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Powers:
-    """Powers of the polynomial base and of its inverse, kept and extended as longer chunks come."""
+    """Powers of the polynomial base and of its inverse. Those for a usual chunk are kept, longer ones are made when needed."""
 
     def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
+        self.kept: tuple[np.ndarray, np.ndarray] | None = None
+
+    @staticmethod
+    def _make(n: int) -> tuple[np.ndarray, np.ndarray]:
+        out = []
+        for base in (_BASE, _INVERSE):
+            steps = np.full(n, base, np.uint64)
+            steps[0] = 1
+            out.append(np.multiply.accumulate(steps, out=steps))
+        return out[0], out[1]
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, CHUNK_BYTES + (1 << 18))
-            for name, base in (("up", _BASE), ("down", _INVERSE)):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
-        return self.up, self.down
+        usual = CHUNK_BYTES + (1 << 17)
+        if n > usual:
+            return self._make(n)
+        self.kept = self.kept or self._make(usual)
+        return self.kept
 
 
 _POWERS = Powers()
@@ -140,7 +150,11 @@ def map_texts(docs: DataFrame, work: Callable, schema: str, id_col: str = "doc_i
     """Apply work(ids, data, offsets) to every chunk of texts; it yields Arrow batches of the schema.
 
     The schema's ``{id}`` stands for the type of the id column. Other columns of docs are not read.
+    The session's Arrow batches are limited to BATCH_ROWS rows from here on.
     """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        docs.sparkSession.conf.set(setting, BATCH_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
