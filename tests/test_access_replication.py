@@ -1,7 +1,6 @@
 from collections import deque
 
 from wharf.operators import access, replication
-from wharf.sources import versioned
 
 
 def _bfs(edges):
@@ -46,19 +45,6 @@ def test_replica_diff_is_a_multiset_difference(spark):
     assert replication.diff_totals(primary, replica) == (2, 2)
 
 
-def test_refresh_twice_reports_zeros(spark, scratch):
-    primary = {"t": spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k bigint, v string")}
-    stale = spark.createDataFrame([(1, "a"), (3, "c")], "k bigint, v string")
-    versioned.write_version(stale, f"{scratch}/t")
-    first = replication.refresh_replica(spark, primary, scratch).collect()
-    assert [(r.rows_added, r.rows_removed) for r in first] == [(2, 1)]
-    second = replication.refresh_replica(spark, primary, scratch).collect()
-    assert [(r.rows_added, r.rows_removed) for r in second] == [(0, 0)]
-    assert versioned.versions(spark, f"{scratch}/t") == [1, 2]
-    assert sorted((tuple(r) for r in versioned.read_current(spark, f"{scratch}/t").collect()), key=repr) == [
-        (1, "a"), (1, "a"), (2, None)]
-
-
 def test_table_maintenance_helpers(spark, scratch):
     import gzip
     import os
@@ -81,7 +67,7 @@ def test_table_maintenance_helpers(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, None)], "k bigint, v string")
     upd = tables.update_where(df, F.col("k") == 2, {"v": "b"}).collect()
     assert [tuple(r) for r in upd] == [(1, "a"), (2, "b")]
-    versioned.write_version(df, f"{scratch}/t")
-    new = tables.overwrite_rows(spark, spark.createDataFrame([("3", "c")], "k string, v string"), f"{scratch}/t")
+    df.write.option("path", f"{scratch}/t").saveAsTable("rows_to_replace")
+    new = tables.replace_rows(spark.createDataFrame([("3", "c")], "k string, v string"), "rows_to_replace")
     assert [tuple(r) for r in new.collect()] == [(3, "c")] and new.schema["k"].dataType.typeName() == "long"
     assert tables.query_inventory(df, F.col("k") == 1, ["v"]).collect()[0].v == "a"

@@ -1,7 +1,9 @@
-"""Replication groups, replica refresh and sharing.
+"""Replication groups, replica refresh, failover and sharing.
 
 Replica comparison treats tables as multisets of whole rows with NULL equal to
-NULL. Both sides are tagged and counted in one aggregation keyed on every
+NULL. Rows are first dealt into buckets by content, and each side sums up its buckets'
+checksums where the data lies. Only rows of buckets that differ are then compared one by
+one: after a small change that is a small part of the table. For that, both sides are tagged and counted in one aggregation keyed on every
 column: the map-side partial aggregate collapses repeated rows before the
 shuffle, so a row value repeated across a third of the table costs one entry
 per task, not one shuffle record per copy.
@@ -10,15 +12,21 @@ per task, not one shuffle record per copy.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wharf.operators.access import qualified_name
-from wharf.sources import versioned
+from wharf.operators.tables import REDATE_AS_OF, insert_rows, redate_latest_orders
+from wharf.session import run_folder
 
 DEFAULT_GROUP = "RG_PRIMARY"
 
+BUCKETS = 4096
+"""Parts in which tables are compared by checksum."""
+
 # Tables that may be published to the share.
 SHARE_ALLOW_LIST = ("customer", "lineitem", "nation")
 
@@ -73,35 +81,96 @@ def replica_diff_rows(primary: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
-def diff_totals(primary: DataFrame, replica: DataFrame) -> tuple[int, int]:
+def _row_hash(df: DataFrame, seed: int) -> Column:
+    """A 64-bit hash of the whole row. Spark's hash passes over NULLs, so which columns are NULL is hashed as well."""
+    nested = (T.ArrayType, T.StructType)
+    values = [F.to_json(f.name, {"ignoreNullFields": "false"}) if isinstance(f.dataType, nested) else F.col(f.name) for f in df.schema.fields]
+    return F.xxhash64(F.lit(seed), *values, *(F.col(c).isNull() for c in df.columns))
+
+
+def bucket_checksums(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """(bucket, n, low, high): rows per bucket and sums of both halves of their hashes, whatever the order of the rows."""
+    hashed = df.select(F.pmod(_row_hash(df, 0), F.lit(buckets)).cast("int").alias("bucket"), _row_hash(df, 1).alias("hash"))
+    low = F.col("hash").bitwiseAND(0xFFFFFFFF)
+    return hashed.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(low).alias("low"), F.sum(F.shiftright("hash", 32)).alias("high"))
+
+
+def differing_buckets(primary: DataFrame, replica: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """The buckets whose rows differ; at most ``buckets`` numbers."""
+    both = bucket_checksums(primary, buckets).unionByName(bucket_checksums(replica, buckets))
+    same = both.groupBy("bucket", "n", "low", "high").count().where("count = 1")
+    return sorted(row["bucket"] for row in same.select("bucket").distinct().collect())
+
+
+def diff_totals(primary: DataFrame, replica: DataFrame, buckets: int = BUCKETS) -> tuple[int, int]:
     """(rows_added, rows_removed) to turn the replica into the primary."""
-    counts = multiset_counts(primary, replica)
-    row = counts.agg(
+    replica = replica.select(*primary.columns)
+    differing = differing_buckets(primary, replica, buckets)
+    if not differing:
+        return 0, 0
+    sides = [df.where(F.pmod(_row_hash(df, 0), F.lit(buckets)).isin(differing)) for df in (primary, replica)]
+    row = multiset_counts(*sides).agg(
         F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))), F.lit(0)).alias("added"),
         F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))), F.lit(0)).alias("removed"),
     ).first()
     return int(row["added"]), int(row["removed"])
 
 
-def refresh_replica(spark: SparkSession, primary: Mapping[str, DataFrame], replica_dir: str) -> DataFrame:
-    """Make each replica table equal to its primary; report rows added and removed per table.
+def refresh_tables(primary: Mapping[str, DataFrame], replica: Mapping[str, str]) -> dict[str, tuple[int, int]]:
+    """Make each named replica table hold exactly the primary's rows; rows added and removed per table.
 
-    A table that already matches is not rewritten. A differing or missing one
-    gets the primary's content as a new version (see :mod:`wharf.sources.versioned`),
-    so a second run reports zeros. Failback is the same call with the sides swapped.
+    Missing tables are created, and only tables that differ are rewritten. Failback is
+    the same call with the sides swapped.
     """
-    report = []
+    report = {}
     for name, df in primary.items():
-        table_dir = f"{replica_dir.rstrip('/')}/{name}"
-        current = versioned.read_current(spark, table_dir)
-        if current is None:
-            added, removed = df.count(), 0
-        else:
-            added, removed = diff_totals(df, current.select(*df.columns))
-        if current is None or added or removed:
-            versioned.write_version(df, table_dir)
-        report.append((name, added, removed))
-    return spark.createDataFrame(report, "table_name string, rows_added bigint, rows_removed bigint")
+        spark, table = df.sparkSession, replica[name]
+        if not spark.catalog.tableExists(table):
+            df.write.option("path", f"{run_folder(spark, 'replica')}/{name}").saveAsTable(table)
+            report[name] = spark.table(table).count(), 0
+            continue
+        report[name] = diff_totals(df, spark.table(table))
+        if any(report[name]):
+            insert_rows(df, table, overwrite=True)
+    return report
+
+
+def refresh_replica(spark: SparkSession, primary: Mapping[str, DataFrame], replica: Mapping[str, str]) -> DataFrame:
+    """Refresh the replica tables; (table_name, rows_added, rows_removed). A second run reports zeros."""
+    found = refresh_tables(primary, replica)
+    return spark.createDataFrame([(n, *counts) for n, counts in found.items()], "table_name string, rows_added bigint, rows_removed bigint")
+
+
+def failover_drill(
+    spark: SparkSession, tables: Mapping[str, DataFrame], changed: str = "orders", as_of: datetime | str | None = REDATE_AS_OF
+) -> DataFrame:
+    """Rehearse a failover on copies of the tables: (phase, table_name, rows_added, rows_removed, in_sync).
+
+    ``replicate`` fills an empty standby from the primary. ``failover`` promotes the standby and re-dates
+    the latest rows of the table ``changed`` on it. ``failback`` makes the old primary equal to the promoted side, and
+    ``verify`` compares both once more. Counts tell how the table written in a phase changed in it.
+    The copies are named tables with a suffix of their own, in the shared checkpoint folder.
+    """
+    suffix = run_folder(spark, "drill").rsplit("-", 1)[-1]
+    primary, standby = ({name: f"{side}_{name}_{suffix}" for name in tables} for side in ("primary", "standby"))
+    refresh_tables(tables, primary)
+    report = []
+
+    def rows(side: Mapping[str, str]) -> dict[str, DataFrame]:
+        return {name: spark.table(table) for name, table in side.items()}
+
+    def note(phase: str, changes: Mapping[str, tuple[int, int]]) -> None:
+        """Add a phase to the report, with what a fresh comparison of both sides says about each table."""
+        ours, theirs = rows(primary), rows(standby)
+        report.extend((phase, n, *changes[n], not differing_buckets(ours[n], theirs[n])) for n in tables)
+
+    note("replicate", refresh_tables(rows(primary), standby))
+    redate_latest_orders(spark, standby[changed], as_of)
+    # Until now the standby held what the primary still holds.
+    note("failover", {n: diff_totals(df, spark.table(primary[n])) for n, df in rows(standby).items()})
+    note("failback", refresh_tables(rows(standby), primary))
+    note("verify", {n: diff_totals(df, spark.table(standby[n])) for n, df in rows(primary).items()})
+    return spark.createDataFrame(report, "phase string, table_name string, rows_added bigint, rows_removed bigint, in_sync boolean")
 
 
 def publish_share(

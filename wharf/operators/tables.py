@@ -1,7 +1,8 @@
 """Table maintenance jobs: snapshot copies, a conditional update and schema migrations.
 
-Updates never rewrite a table in place: they write the updated content as a new
-version of the table folder (see :mod:`wharf.sources.versioned`).
+Tables that change are named ones, so that every reader finds the current rows by
+name. Rows computed from a table are written beside it before they replace its own:
+Spark cannot overwrite what it still reads.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.time import midnight, parse_as_of, ts_lit
-from wharf.sources import versioned
+from wharf.session import run_folder
+from wharf.sources.tables import read_if_there
 
 # Clock of the demo-data re-date.
 REDATE_AS_OF = datetime(2001, 8, 2, 12, 0, 0)
@@ -27,10 +29,10 @@ def snapshot_tables(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     report = []
     for name, df in sources.items():
         table_dir = f"{target_dir.rstrip('/')}/{name}"
-        created = versioned.read_current(spark, table_dir) is None
+        created = read_if_there(spark, table_dir) is None
         if created:
             df.write.mode("errorifexists").parquet(table_dir)
-        report.append((name, created, versioned.read_current(spark, table_dir).count()))
+        report.append((name, created, spark.read.parquet(table_dir).count()))
     return spark.createDataFrame(report, "table_name string, created boolean, row_count bigint")
 
 
@@ -49,13 +51,13 @@ def update_where(df: DataFrame, condition, assignments: dict) -> DataFrame:
     )
 
 
-def overwrite_rows(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
-    """Replace all rows of a versioned table, keeping its schema; returns the new content."""
-    current = versioned.read_current(spark, table_dir)
-    aligned = rows if current is None else rows.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema.fields]
-    )
-    return spark.read.parquet(versioned.write_version(aligned, table_dir))
+def replace_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Make a named table hold exactly these rows, which may come from the table itself; returns its new content."""
+    spark = rows.sparkSession
+    path = run_folder(spark, "new-rows")
+    rows.write.parquet(path)
+    insert_rows(spark.read.schema(rows.schema).parquet(path), table, overwrite=True)
+    return spark.table(table)
 
 
 def query_inventory(snapshot: DataFrame, where=None, columns=None) -> DataFrame:
@@ -75,13 +77,9 @@ def redate_latest(df: DataFrame, column: str, as_of: datetime | str | None = RED
     return update_where(df, F.col(column) == latest, {column: ts_lit(target)})
 
 
-def redate_latest_orders(spark: SparkSession, orders_dir: str, as_of: datetime | str | None = REDATE_AS_OF) -> DataFrame:
-    """Re-date the latest orders of a versioned orders table and write the result as its next version."""
-    current = versioned.read_current(spark, orders_dir)
-    if current is None:
-        raise FileNotFoundError(f"no orders table at {orders_dir}")
-    path = versioned.write_version(redate_latest(current, "o_orderdate", as_of), orders_dir)
-    return spark.read.parquet(path)
+def redate_latest_orders(spark: SparkSession, table: str, as_of: datetime | str | None = REDATE_AS_OF) -> DataFrame:
+    """Re-date the latest orders of a named orders table in place; returns its new content."""
+    return replace_rows(redate_latest(spark.table(table), "o_orderdate", as_of), table)
 
 
 def create_table(spark: SparkSession, table: str, schema: str, location: str | None = None) -> None:

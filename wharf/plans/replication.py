@@ -63,3 +63,11 @@ def protected_table_readers(spark: SparkSession, data_dir: str) -> DataFrame:
         access.effective_privileges(read_table(spark, data_dir, "grants"), objects, closure),
         access.user_effective_roles(access.user_direct_roles(objects), closure),
     )
+
+
+DRILL_TABLES = ("customer", "lineitem", "nation", "orders")
+
+
+def failover_drill(spark: SparkSession, data_dir: str, as_of: str = "2001-08-03 12:00:00") -> DataFrame:
+    """Rehearse failover and failback on copies of the sales tables."""
+    return replication.failover_drill(spark, {name: read_table(spark, data_dir, name) for name in DRILL_TABLES}, as_of=as_of)

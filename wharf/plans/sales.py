@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wharf.operators import orders, sales
+from wharf.operators import orders, sales, sales_partials
 from wharf.operators.export import export_csv, read_csv
 from wharf.session import run_folder
 from wharf.sources.tables import read_table
@@ -180,3 +180,16 @@ def sales_dashboard_run(
     finally:
         base.unpersist()
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def store_sales_partials(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the daily partial results of all orders, one folder per day."""
+    partials = sales_partials.daily_partials(_base(spark, data_dir, period="all"))
+    partials.repartition("order_date").write.partitionBy("order_date").parquet(output_dir)
+
+
+def sales_period_partials(spark: SparkSession, data_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
+    """Headline figures of every period and location, from daily results that are stored first."""
+    output_dir = output_dir or run_folder(spark, "sales-partials")
+    store_sales_partials(spark, data_dir, output_dir)
+    return sales_partials.period_figures(spark.read.schema(sales_partials.SCHEMA).parquet(output_dir), as_of)

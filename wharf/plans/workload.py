@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.operators import costs, workload
+from wharf.operators import concurrency, costs, workload
 from wharf.operators.workload import SERVICE_TYPES
 from wharf.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def warehouse_tuning_report(spark: SparkSession, data_dir: str, as_of=None) -> D
         _metering(spark, data_dir),
         as_of,
     )
+
+
+def peak_warehouse_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most statements that ran at once on each warehouse and day, to size its clusters."""
+    return concurrency.peak_concurrency(_queries(spark, data_dir))
