@@ -101,14 +101,15 @@ def effective_privileges(grants: DataFrame, objects: DataFrame, closure: DataFra
     """Expand grants into distinct (role, privilege, object_id, object_kind, object_name) rows for live objects.
 
     ``grants``: ``role, privileges (list), scope, object_kind, target, granted_at``. Scope ``OBJECT`` names one
-    object; ``ALL`` covers the kind's objects in the target container, or in any container of a target database,
+    object; ``ALL`` covers the kind's objects in the target container, or in any container below it,
     that existed at the grant, and ``FUTURE`` those created later. Roles that inherit the grantee hold its
     privileges too; deleted and unlisted roles hold and pass on nothing.
     """
     live = objects.where(F.col("deleted_on").isNull())
     securables = live.select("object_id", "object_kind", "container", "created_on", qualified_name().alias("object_name"))
-    database = F.substring_index("container", ".", 1)
-    places = securables.where("container is not null").withColumn("target", F.explode(F.array_distinct(F.array("container", database))))
+    parts = F.split("container", r"\.")
+    leading = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "."))
+    places = securables.where("container is not null").withColumn("target", F.explode(leading))
     roles = active_roles(objects).select(F.col("object_name").alias("role")).distinct()
     given = (
         grants.join(roles, "role", "left_semi")
@@ -141,3 +142,24 @@ def protected_table_readers(objects: DataFrame, privileges: DataFrame, user_role
         .groupBy("user_name", "object_id", "object_name")
         .agg(F.count_distinct("role").alias("role_count"))
     )
+
+
+def redundant_role_grants(objects: DataFrame, closure: DataFrame) -> DataFrame:
+    """Grants of a role that its grantee also holds through another role: (grantee_kind, grantee, granted_role, via).
+
+    ``via`` is the first such role by code points. Within a cycle of roles no grant counts as redundant, so all
+    listed grants can be revoked together without anyone losing a role.
+    """
+    mutual = closure.select(F.col("inherited_role").alias("role"), F.col("role").alias("inherited_role"))
+    strict = closure.select("role", "inherited_role").join(mutual, ["role", "inherited_role"], "left_anti")
+    direct = user_direct_roles(objects)
+    user, role = F.lit("USER").alias("grantee_kind"), F.lit("ROLE").alias("grantee_kind")
+    grants = direct.select(user, F.col("user_name").alias("grantee"), F.col("role").alias("granted_role")).unionByName(
+        role_edges(objects).select(role, F.col("role").alias("grantee"), F.col("granted").alias("granted_role"))
+    )
+    held = user_effective_roles(direct, closure).select(user, F.col("user_name").alias("grantee"), F.col("role").alias("via")).unionByName(
+        strict.select(role, F.col("role").alias("grantee"), F.col("inherited_role").alias("via"))
+    )
+    passed_on = strict.select(F.col("role").alias("via"), F.col("inherited_role").alias("granted_role"))
+    keys = ["grantee_kind", "grantee", "granted_role"]
+    return grants.join(held, keys[:2]).join(passed_on, ["via", "granted_role"]).groupBy(*keys).agg(F.min("via").alias("via"))

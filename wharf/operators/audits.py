@@ -258,3 +258,31 @@ def long_running_tasks(tasks: DataFrame, as_of: datetime | str | None = None, da
     return runs.select(seconds.alias("duration_seconds"), *tasks.columns).orderBy(
         F.desc_nulls_first("duration_seconds"), F.asc_nulls_first("run_id")
     )
+
+
+def task_failure_streaks(tasks: DataFrame) -> DataFrame:
+    """Streaks of failed runs per task: first run, first and last failure, number of failures and when a run succeeded again.
+
+    A success ends a streak; runs that neither failed nor succeeded change nothing. Copies of a run count once.
+    The number of successes before a run tells which streak it belongs to, and a streak's success carries the same number.
+    """
+    task = ["database_name", "schema_name", "name"]
+    runs = tasks.where("state in ('FAILED', 'SUCCEEDED')").select(*task, "run_id", "state", "scheduled_time").dropDuplicates(["run_id"])
+    earlier = Window.partitionBy(*task).orderBy("scheduled_time", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    failed = F.col("state") == "FAILED"
+    runs = runs.withColumn("streak", F.coalesce(F.count(F.when(~failed, 1)).over(earlier), F.lit(0)))
+    failure = F.when(failed, F.struct("scheduled_time", "run_id"))
+    return (
+        runs.groupBy(*task, "streak")
+        .agg(
+            F.min(failure).alias("first"),
+            F.max(F.when(failed, F.col("scheduled_time"))).alias("last_failure"),
+            F.count(failure).alias("failed_runs"),
+            F.max(F.when(~failed, F.col("scheduled_time"))).alias("recovered_at"),
+        )
+        .where("failed_runs > 0")
+        .select(
+            *task, F.col("first.run_id").alias("first_run_id"), F.col("first.scheduled_time").alias("first_failure"),
+            "last_failure", "failed_runs", "recovered_at",
+        )
+    )

@@ -129,3 +129,19 @@ def tags_from_schema(schema: T.StructType, table: str) -> list[tuple[str, str, s
         for f in schema.fields
         for tag, value in sorted(f.metadata.get("tags", {}).items())
     ]
+
+
+TAG_PROPERTY = "tag."
+
+
+def tag_table(spark: SparkSession, table: str, tags: dict[str, str]) -> None:
+    """Attach tags to a named table as properties of the table."""
+    if tags:
+        pairs = ", ".join(f"'{TAG_PROPERTY}{tag}' = '{value}'" for tag, value in tags.items())
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+
+
+def tags_of_table(spark: SparkSession, table: str, name: str) -> list[tuple[str, str | None, str, str]]:
+    """All tags of a named table and its columns, as the catalogue holds them; ``name`` is the table name to report."""
+    own = [(r.key, r.value) for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key.startswith(TAG_PROPERTY)]
+    return [(name, None, key.removeprefix(TAG_PROPERTY), value) for key, value in own] + tags_from_schema(spark.table(table).schema, name)

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharf.operators.access import qualified_name
+from wharf.operators.access import qualified_name, role_closure
 from wharf.operators.tables import REDATE_AS_OF, insert_rows, redate_latest_orders
-from wharf.session import run_folder
+from wharf.session import run_folder, written
 
 DEFAULT_GROUP = "RG_PRIMARY"
 
@@ -62,6 +62,39 @@ def dangling_references(objects: DataFrame, group: str = DEFAULT_GROUP) -> DataF
     )
 
 
+def load_order(objects: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The step in which each member of a replication group can be created: (object_id, object_kind, qualified_name, load_step, cycle_id).
+
+    Every member comes after all members it depends on. Members that depend on each other share a step and a
+    ``cycle_id``, their lowest object_id. Steps are raised until each is above those it depends on; that takes as
+    many rounds as the longest chain of dependencies.
+    """
+    members = replication_group_members(objects, group)
+    names = members.select(F.col("object_id").alias("granted"), F.col("qualified_name").alias("name"))
+    depends = objects.where(F.col("replication_group") == F.lit(group)).select(F.col("object_id").alias("role"), F.explode("depends_on").alias("name"))
+    edges = written(depends.join(names, "name").select("role", "granted").distinct(), "dependencies")
+    reached = role_closure(edges).select("role", F.col("inherited_role").alias("granted"))
+    back = reached.select(F.col("granted").alias("role"), F.col("role").alias("granted"))
+    in_cycle = reached.join(back, ["role", "granted"], "left_semi").unionByName(edges.where("role = granted"))
+    cycles = in_cycle.groupBy(F.col("role").alias("object_id")).agg(F.min(F.least("role", "granted")).alias("cycle_id"))
+    units = written(
+        members.select("object_id").join(cycles, "object_id", "left").select("object_id", "cycle_id", F.coalesce("cycle_id", "object_id").alias("unit")),
+        "load-units",
+    )
+    of = {end: units.select(F.col("object_id").alias(end), F.col("unit").alias(unit)) for end, unit in (("role", "unit"), ("granted", "needs"))}
+    needs = written(edges.join(of["role"], "role").join(of["granted"], "granted").where("unit <> needs").select("unit", "needs").distinct(), "load-needs")
+    steps, total = needs.select("unit").distinct().withColumn("load_step", F.lit(2)), None
+    while True:
+        steps = written(steps, "load-steps")
+        before, total = total, steps.agg(F.sum("load_step")).first()[0]
+        if total == before:
+            break
+        below = needs.join(steps.withColumnRenamed("unit", "needs"), "needs", "left")
+        steps = below.groupBy("unit").agg((F.max(F.coalesce("load_step", F.lit(1))) + 1).alias("load_step"))
+    placed = units.join(steps, "unit", "left").select("object_id", F.coalesce("load_step", F.lit(1)).cast("int").alias("load_step"), "cycle_id")
+    return members.select("object_id", "object_kind", "qualified_name").join(placed, "object_id")
+
+
 def multiset_counts(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Per distinct row value: copies in the primary (``_a``) and in the replica (``_b``)."""
     cols = primary.columns

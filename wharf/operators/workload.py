@@ -259,3 +259,28 @@ def warehouse_daily_usage(metering: DataFrame, queries: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("warehouse_name"), "usage_date")
     )
+
+
+QUANTILE_SIZE = 800
+"""Size of the quantile sketches; their ranks are then off by less than half a percent."""
+
+
+def daily_execution_times(queries: DataFrame) -> DataFrame:
+    """One summary per warehouse and day: (warehouse_name, usage_date, query_count, times), the latter a mergeable sketch."""
+    rows = queries.where("warehouse_name is not null and start_time is not null")
+    return rows.groupBy("warehouse_name", F.to_date("start_time").alias("usage_date")).agg(
+        F.count("*").alias("query_count"), F.kll_sketch_agg_bigint("execution_time", QUANTILE_SIZE).alias("times")
+    )
+
+
+def rolling_execution_times(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Queries, median and 95th percentile execution time of the last days, for each warehouse and day with a summary.
+
+    Every summary is sent to the days whose window holds it, at most ``days`` of them, and merged there.
+    """
+    keys = ["warehouse_name", "usage_date"]
+    sent = summaries.withColumn("usage_date", F.explode(F.sequence("usage_date", F.date_add("usage_date", days - 1))))
+    windows = sent.join(summaries.select(*keys), keys, "left_semi").groupBy(*keys)
+    merged = windows.agg(F.sum("query_count").alias("query_count"), F.kll_merge_agg_bigint("times", QUANTILE_SIZE).alias("times"))
+    quantiles = {"median_ms": 0.5, "p95_ms": 0.95}
+    return merged.select(*keys, "query_count", *(F.kll_sketch_get_quantile_bigint("times", F.lit(q)).alias(c) for c, q in quantiles.items()))

@@ -90,3 +90,8 @@ def failed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_running_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful task runs of the last seven days with their duration, longest first."""
     return audits.long_running_tasks(read_table(spark, data_dir, "task_history"))
+
+
+def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's streaks of failed runs, to tell lasting breakdowns from single failures."""
+    return audits.task_failure_streaks(read_table(spark, data_dir, "task_history"))

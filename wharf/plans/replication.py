@@ -71,3 +71,14 @@ DRILL_TABLES = ("customer", "lineitem", "nation", "orders")
 def failover_drill(spark: SparkSession, data_dir: str, as_of: str = "2001-08-03 12:00:00") -> DataFrame:
     """Rehearse failover and failback on copies of the sales tables."""
     return replication.failover_drill(spark, {name: read_table(spark, data_dir, name) for name in DRILL_TABLES}, as_of=as_of)
+
+
+def replica_load_order(spark: SparkSession, data_dir: str, group: str = replication.DEFAULT_GROUP) -> DataFrame:
+    """In which order the group's objects can be created on a replica."""
+    return replication.load_order(_objects(spark, data_dir), group)
+
+
+def redundant_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role grants that can be revoked without anyone losing a role."""
+    objects = _objects(spark, data_dir)
+    return access.redundant_role_grants(objects, access.role_closure(access.role_edges(objects)))

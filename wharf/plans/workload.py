@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharf.operators import concurrency, costs, workload
 from wharf.operators.workload import SERVICE_TYPES
+from wharf.session import run_folder
 from wharf.sources.tables import read_table
 
 
@@ -114,3 +115,11 @@ def warehouse_tuning_report(spark: SparkSession, data_dir: str, as_of=None) -> D
 def peak_warehouse_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most statements that ran at once on each warehouse and day, to size its clusters."""
     return concurrency.peak_concurrency(_queries(spark, data_dir))
+
+
+def execution_time_quantiles(spark: SparkSession, data_dir: str, days: int = 30, output_dir: str | None = None) -> DataFrame:
+    """Rolling median and 95th percentile execution time per warehouse, from daily summaries that are stored first."""
+    output_dir = output_dir or run_folder(spark, "execution-times")
+    summaries = workload.daily_execution_times(_queries(spark, data_dir))
+    summaries.write.parquet(output_dir)
+    return workload.rolling_execution_times(spark.read.schema(summaries.schema).parquet(output_dir), days)

@@ -210,11 +210,12 @@ def run_hr_incremental_load(
 ) -> None:
     """Append each newly staged HR file's rows to ``target_dir`` once; bad lines go to quarantine.
 
-    ``lines`` is a streaming DataFrame of staged lines. Parsing is stateless,
-    and both outputs use Spark's file sink, whose commit log makes each
+    ``lines`` is a streaming DataFrame of staged lines. A line of a file that was
+    sent before is dropped; for that the stream remembers file names and line
+    numbers. Both outputs use Spark's file sink, whose commit log makes each
     micro-batch appear exactly once even when a batch is retried after a restart.
     """
-    parsed = parse_staged_lines(lines)
+    parsed = parse_staged_lines(lines.dropDuplicates(["file_name", "line_number"]))
     _run(
         loaded_rows(parsed)
         .writeStream.format("parquet")
