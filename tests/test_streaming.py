@@ -51,3 +51,23 @@ def test_ingest_summary_stream_equals_batch(spark, scratch):
         jobs.run_ingest_summary_stream(stream, state)
     got = [tuple(r) for r in jobs.ingest_summary_table(spark, state).collect()]
     assert got == [tuple(r) for r in workload.ingest_summary(_rows(spark, rows, schema)).collect()]
+
+
+def test_a_file_sent_twice_loads_once(spark, scratch):
+    """Made-up staged lines; the second delivery repeats a file and brings a new one."""
+    fields = ",".join(["Ann", "Lee", *[""] * 19])
+
+    def send(*names):
+        lines = [(name, number, text) for name in names for number, text in enumerate(["header", fields, fields, "broken"], 1)]
+        _rows(spark, lines, "file_name string, line_number long, line string").coalesce(1).write.mode("append").parquet(f"{scratch}/stage")
+
+    def load():
+        staged = spark.readStream.schema("file_name string, line_number long, line string").parquet(f"{scratch}/stage")
+        jobs.run_hr_incremental_load(staged, f"{scratch}/loaded", f"{scratch}/bad", f"{scratch}/state")
+        return spark.read.parquet(f"{scratch}/loaded").count(), spark.read.parquet(f"{scratch}/bad").count()
+
+    send("a.csv")
+    assert load() == (2, 1)
+    send("a.csv", "b.csv")
+    assert load() == (4, 2)
+    assert load() == (4, 2)

@@ -8,8 +8,8 @@ replication.
 
 Layout:
 
-* ``wharf.functions``  -- Column-level helpers (clock cutoffs, masks, bounded broadcast).
-* ``wharf.sources``    -- reading tables, parsing staged HR lines, versioned table folders.
+* ``wharf.functions``  -- Column-level helpers (clock cutoffs, money, masks).
+* ``wharf.sources``    -- reading tables, parsing staged HR files.
 * ``wharf.operators``  -- the reports and jobs, each a function of DataFrames.
 * ``wharf.streaming``  -- Structured Streaming jobs that keep results current.
 * ``wharf.plans``      -- ready-to-run jobs of ``(spark, data_dir)`` that read the

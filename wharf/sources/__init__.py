@@ -1 +1 @@
-"""Reading tables, parsing staged files and keeping versioned table folders."""
+"""Reading tables and parsing staged files."""
