@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -38,6 +38,9 @@ RING = 1 << 22
 SKETCH_AGREEMENT = 192
 """Of the 256 sketch bits (two of each coordinate); a pair at similarity 0.75 agrees on 224, give or take 6."""
 
+HOLDER_LANES = 4
+"""A shingle held by up to twice as many documents may count as rare. Any number gives the same groups."""
+
 
 def _ranks() -> np.ndarray:
     """The second permutation's ranks, seen from every place of the ring: row i holds places i, i + 1, ..."""
@@ -117,23 +120,70 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _most_shared(sets: DataFrame) -> DataFrame:
-    """(node, size, most_shared): a set's size, and how many of its shingles any other of the sets holds.
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(holders): for every shingle that few of the sets hold, the nodes that hold it.
 
-    No pair can have more in common than the smaller of its two figures.
+    Nodes are dealt into HOLDER_LANES lanes, and the lowest and the highest node of each lane are kept. Where these
+    are all that were counted, the list is whole. So no shingle's holders are gathered, however common it is.
     """
-    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    alone = alone.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    lane = F.pmod(F.xxhash64("node"), F.lit(HOLDER_LANES))
+    ends = [end(F.when(lane == k, F.col("node"))) for k in range(HOLDER_LANES) for end in (F.min, F.max)]
+    found = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), *[e.alias(f"end{i}") for i, e in enumerate(ends)])
+    holders = F.array_sort(F.array_distinct(F.array_compact(F.array(*[f"end{i}" for i in range(len(ends))]))))
+    return found.select("n", holders.alias("holders")).where(F.size("holders") == F.col("n")).select("holders")
+
+
+def _frequent(sets: DataFrame, rare: DataFrame) -> DataFrame:
+    """(node, size, frequent): a set's size, and how many of its shingles are not rare."""
+    own = rare.select(F.explode("holders").alias("node")).groupBy("node").agg(F.count("*").alias("rare"))
     size = F.size("shingles")
-    return sets.join(alone, "node", "left").select("node", size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("most_shared"))
+    return sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("rare", F.lit(0))).alias("frequent"))
+
+
+def _rare_in_common(rare: DataFrame) -> DataFrame:
+    """(a, b, shared): how many rare shingles two nodes share, for all that share any."""
+    pairs = F.transform("holders", lambda one, i: F.transform(F.slice("holders", i + 2, 2 * HOLDER_LANES), lambda other: F.struct(one.alias("a"), other.alias("b"))))
+    return rare.where(F.size("holders") > 1).select(F.explode(F.flatten(pairs)).alias("pair")).groupBy("pair.a", "pair.b").agg(F.count("*").alias("shared"))
+
+
+def _open_pairs(members: DataFrame, nodes: DataFrame, rare: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes in different groups that may still reach the similarity.
+
+    Two sets have in common the rare shingles they share, and at most as many others as the smaller of their frequent
+    parts. So either both frequent parts are large enough by themselves, which is asked within bands and leaves out
+    documents with much text of their own, or the pair shares rare shingles and is found by these.
+    """
+    x, y = nodes.alias("x"), nodes.alias("y")
+    agreement = sum((64 - F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(4)), F.lit(0))
+    common = F.least("x.frequent", "y.frequent")
+    total = F.col("x.size") + F.col("y.size")
+
+    def reaches(most: Column) -> Column:
+        return (100 * most >= SIMILARITY_PERCENT * (total - most)) & (agreement >= SKETCH_AGREEMENT)
+
+    by_rare = (
+        _rare_in_common(rare).join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+        .where((F.col("x.group") != F.col("y.group")) & reaches(common + F.col("shared")))
+        .select("a", "b")
+    )
+    # Only sets that are frequent to SIMILARITY_PERCENT can have a partner here, whatever its size.
+    rich = members.select("band", "node").join(nodes.where(100 * F.col("frequent") >= SIMILARITY_PERCENT * F.col("size")), "node")
+    several = rich.groupBy("band").agg((F.min("group") < F.max("group")).alias("several")).where("several").select("band")
+    rich = written(rich.join(several, "band"), "open-bands")
+    by_band = (
+        rich.alias("x").join(rich.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & reaches(common))
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    )
+    return by_rare.union(by_band).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: n_shingles, component_id (the smallest id of its group) and kept (whether that is its own).
 
-    Within a band's documents, each is first compared with one random other. That joins true groups with few
-    comparisons, however large they are. Then every pair of a band that is still in different groups, and that neither
-    its sketches nor the shingles found nowhere else rule out, is compared, so no link between groups is missed.
+    Within a band's documents, each is first compared with one random other and with the most typical one, the one with
+    the least text of its own. That joins true groups with few comparisons, however large they are. Then the pairs in
+    different groups that neither their sketches nor their rare shingles rule out are compared, so no link between
+    groups is missed.
     """
     signed = written(signatures(docs, id_col, text_col), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min(id_col).alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
@@ -146,24 +196,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     members = written(members, "band-members")
     sets = written(_full_sets(docs, members, id_col, text_col), "shingle-sets")
-    first = members.where("before is not null").select(F.least("node", "before").alias("a"), F.greatest("node", "before").alias("b"))
-    links = written(_confirmed(first.distinct(), sets), "links")
-    groups = components(links)
-    grouped = members.join(groups, "node", "left").select("band", "node", "sketch", F.coalesce("root", "node").alias("group"))
-    open_bands = grouped.groupBy("band").agg((F.min("group") < F.max("group")).alias("open")).where("open").select("band")
-    grouped = written(grouped.join(open_bands, "band"), "open-bands")
-    grouped = grouped.join(_most_shared(sets.join(grouped.select("node").distinct(), "node", "left_semi")), "node")
-    most = F.least("x.most_shared", "y.most_shared")
-    agreement = sum((64 - F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(4)), F.lit(0))
-    rest = grouped.alias("x").join(
-        grouped.alias("y"),
-        (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group"))
-        & (100 * most >= SIMILARITY_PERCENT * (F.col("x.size") + F.col("y.size") - most))
-        & (agreement >= SKETCH_AGREEMENT),
-    )
-    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    rest = written(rest, "open-pairs")
-    groups = components(links.union(_confirmed(rest, sets)))
+    rare = written(_rare_shingles(sets), "rare-shingles")
+    frequent = written(_frequent(sets, rare), "frequent-parts")
+    typical = members.join(frequent, "node").groupBy("band").agg(F.max(F.struct(F.col("frequent") / F.col("size"), "node"))["node"].alias("typical"))
+    first = members.where("before is not null").select("node", F.col("before").alias("other")).union(members.join(typical, "band").where("node <> typical").select("node", "typical"))
+    links = written(_confirmed(first.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets), "links")
+    grouped = frequent.join(members.groupBy("node").agg(F.any_value("sketch").alias("sketch")), "node").join(components(links), "node", "left")
+    grouped = written(grouped.select("node", "size", "frequent", "sketch", F.coalesce("root", "node").alias("group")), "first-groups")
+    rest = written(_open_pairs(members, grouped, rare), "open-pairs")
+    groups = components(written(links.union(_confirmed(rest, sets)), "all-links"))
     ids = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
     ids = ids.join(lowest, "root").select("node", "component_id")
