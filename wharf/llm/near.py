@@ -170,8 +170,10 @@ def _open_pairs(members: DataFrame, nodes: DataFrame, rare: DataFrame) -> DataFr
     rich = members.select("band", "node").join(nodes.where(100 * F.col("frequent") >= SIMILARITY_PERCENT * F.col("size")), "node")
     several = rich.groupBy("band").agg((F.min("group") < F.max("group")).alias("several")).where("several").select("band")
     rich = written(rich.join(several, "band"), "open-bands")
+    rich = rich.join(rich.groupBy("node").agg(F.collect_set("band").alias("bands")), "node")
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")  # a pair is sent from its first band only
     by_band = (
-        rich.alias("x").join(rich.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & reaches(common))
+        rich.alias("x").join(rich.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & reaches(common) & once)
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     )
     return by_rare.union(by_band).distinct()
