@@ -104,6 +104,30 @@ def multiset_counts(primary: DataFrame, replica: DataFrame) -> DataFrame:
     return tagged.groupBy(*cols).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
 
 
+def failover_data_loss(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    """Per order_date and change: the orders a failover to the replica would change, and by how much revenue.
+
+    An order is ``lost`` if only the primary has it, ``returning`` if only the replica has it, and ``reverted`` if
+    their rows differ. Its date is that of its first row on the primary, or on the replica where it returns.
+    """
+    held, stale = F.col("_a") > 0, F.col("_b") > 0
+    orders = multiset_counts(primary, replica).groupBy("order_id").agg(
+        F.bool_or(held).alias("in_primary"),
+        F.bool_or(stale).alias("in_replica"),
+        F.min(F.when(held, F.col("order_ts"))).alias("primary_ts"),
+        F.min(F.when(stale, F.col("order_ts"))).alias("replica_ts"),
+        F.bool_or(F.col("_a") != F.col("_b")).alias("differs"),
+        F.coalesce(F.sum(F.col("order_total") * (F.col("_b") - F.col("_a"))), F.lit(0)).alias("revenue_change"),
+    )
+    change = F.when(~F.col("in_replica"), "lost").when(~F.col("in_primary"), "returning").otherwise("reverted")
+    first = F.when(F.col("in_primary"), F.col("primary_ts")).otherwise(F.col("replica_ts"))
+    return (
+        orders.where("differs")
+        .groupBy(F.to_date(first).alias("order_date"), change.alias("change"))
+        .agg(F.count("*").alias("order_count"), F.sum("revenue_change").cast("decimal(38,2)").alias("revenue_change"))
+    )
+
+
 def replica_diff_rows(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Row values held a different number of times, with the side holding extra copies."""
     counts = multiset_counts(primary, replica).where(F.col("_a") != F.col("_b"))

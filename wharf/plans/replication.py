@@ -82,3 +82,8 @@ def redundant_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role grants that can be revoked without anyone losing a role."""
     objects = _objects(spark, data_dir)
     return access.redundant_role_grants(objects, access.role_closure(access.role_edges(objects)))
+
+
+def failover_data_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a failover to the standby copy would cost now: orders lost, reverted or brought back."""
+    return replication.failover_data_loss(read_table(spark, data_dir, "order_header"), read_table(spark, data_dir, "order_header_replica"))

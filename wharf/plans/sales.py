@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wharf.operators import orders, sales, sales_partials
+from wharf.operators import members, orders, sales, sales_partials
 from wharf.operators.export import export_csv, read_csv
 from wharf.session import run_folder
 from wharf.sources.tables import read_table
@@ -193,3 +193,8 @@ def sales_period_partials(spark: SparkSession, data_dir: str, as_of=None, output
     output_dir = output_dir or run_folder(spark, "sales-partials")
     store_sales_partials(spark, data_dir, output_dir)
     return sales_partials.period_figures(spark.read.schema(sales_partials.SCHEMA).parquet(output_dir), as_of)
+
+
+def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loyalty members order again in the months after their first order, and what they spend."""
+    return members.member_retention(read_table(spark, data_dir, "order_header"))

@@ -5,9 +5,11 @@ Clock-dependent reports take ``as_of`` (default 2025-12-31 12:00:00).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.operators import concurrency, costs, workload
+from wharf.operators import concurrency, costs, lineage, suspension, workload
 from wharf.operators.workload import SERVICE_TYPES
 from wharf.session import run_folder
 from wharf.sources.tables import read_table
@@ -123,3 +125,13 @@ def execution_time_quantiles(spark: SparkSession, data_dir: str, days: int = 30,
     summaries = workload.daily_execution_times(_queries(spark, data_dir))
     summaries.write.parquet(output_dir)
     return workload.rolling_execution_times(spark.read.schema(summaries.schema).parquet(output_dir), days)
+
+
+def auto_suspend_simulation(spark: SparkSession, data_dir: str, timeouts: Sequence[int] = suspension.TIMEOUTS) -> DataFrame:
+    """How long each warehouse would have run and idled under other auto-suspend timeouts."""
+    return suspension.auto_suspend_simulation(_queries(spark, data_dir), timeouts)
+
+
+def table_usage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How much statements use each table and view, and which have been idle for a month."""
+    return lineage.table_usage(read_table(spark, data_dir, "account_objects"), _queries(spark, data_dir), as_of)
