@@ -30,8 +30,10 @@ SAMPLE_ROWS = 16_000
 STEM_BYTES = (4, 6)
 MIN_TEXTS, MIN_DEVIATIONS = 8, 4.0
 """A term has a weight if that many texts of the sample hold it, and their share of label 1 lies that many standard errors off the sample's."""
-PAIR_SHRINK = 3e-3
-"""Terms that matter only in pairs have one too: those whose vectors outlast this shrinking in a first fit over all terms of MIN_TEXTS texts."""
+PAIR_SHRINK = 2e-3
+"""Terms that matter only in pairs have one too: those whose vectors outlast this shrinking in a first fit over all terms of MIN_TEXTS texts.
+
+Set by threefold cross-validation within training texts, where it gave the lowest logistic loss."""
 EPOCHS, BATCH_ROWS, STEP, SHRINK = 12, 256, 0.02, 2e-5
 MIN_STEPS = 800
 """Small samples are gone through more often, until that many batches were learned from."""
