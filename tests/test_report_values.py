@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from wharf.operators import replication, sales, tables, workload
+from wharf.operators import costs, replication, sales, tables, workload
 
 ORDERS = "order_id long, order_ts timestamp_ntz, order_total decimal(18,2), city string, country string"
 
@@ -113,3 +113,68 @@ def test_snapshot_leaves_existing_copies_alone(spark, scratch):
     old, new = spark.createDataFrame([(1,)], "k long"), spark.createDataFrame([(1,), (2,)], "k long")
     assert rows(tables.snapshot_tables(spark, {"a": old}, scratch)) == [("a", True, 1)]
     assert rows(tables.snapshot_tables(spark, {"a": new, "b": new}, scratch)) == [("a", False, 1), ("b", True, 2)]
+
+
+METERED = "service_type string, name string, start_time timestamp_ntz, credits_used decimal(38,9), credits_used_cloud_services decimal(38,9)"
+STATEMENTS = (
+    "warehouse_name string, start_time timestamp_ntz, bytes_scanned long, bytes_spilled_to_remote_storage long, percentage_scanned_from_cache double"
+)
+
+
+@pytest.fixture()
+def metered(spark):
+    day, hour = datetime(2025, 12, 1), D("0.5")
+    return spark.createDataFrame(
+        [
+            ("WAREHOUSE_METERING", "W", day, D("1.25"), hour), ("WAREHOUSE_METERING", "W", day, D("1.25"), hour),
+            ("WAREHOUSE_METERING", "W", datetime(2025, 11, 2, 23, 59), None, hour), ("PIPE", "W", day, D("7"), D("0")),
+        ],
+        METERED,
+    )
+
+
+@pytest.fixture()
+def statements(spark):
+    day = datetime(2025, 12, 1, 8)
+    return spark.createDataFrame(
+        [("W", day, 100, 201, 0.5), ("W", day, 300, 600, 1.0), ("V", day, 0, 0, None), (None, day, 9, 99, 0.0), ("W", datetime(2025, 10, 1), 1, 9, 0.0)],
+        STATEMENTS,
+    )
+
+
+def test_daily_service_credits(metered):
+    assert rows(workload.daily_service_credits(metered)) == [
+        ("PIPE", date(2025, 12, 1), D("7"), D("0"), 1),
+        ("WAREHOUSE_METERING", date(2025, 11, 2), None, D("0.5"), 1),
+        ("WAREHOUSE_METERING", date(2025, 12, 1), D("2.5"), D("1.0"), 2),
+    ]
+
+
+def test_warehouse_daily_usage(metered, statements):
+    assert rows(workload.warehouse_daily_usage(metered, statements)) == [
+        ("V", date(2025, 12, 1), None, 1, 0),
+        ("W", date(2025, 10, 1), None, 1, 1),
+        ("W", date(2025, 11, 2), None, 0, 0),
+        ("W", date(2025, 12, 1), D("2.5"), 2, 400),
+    ]
+
+
+def test_warehouse_tuning_report(spark, metered, statements):
+    objects = spark.createDataFrame(
+        [(1, "WAREHOUSE", "W", None, "S"), (2, "WAREHOUSE", "idle", None, None), (3, "WAREHOUSE", "V", datetime(2025, 1, 1), "S"), (4, "USER", "W", None, None)],
+        "object_id long, object_kind string, object_name string, deleted_on timestamp_ntz, size string",
+    )
+    load = spark.createDataFrame(
+        [("W", datetime(2025, 12, d), datetime(2025, 12, d, 0, 5), D("1"), D(queued), D("0")) for d, queued in ((1, "0.5"), (2, "0.1"), (3, "0"))],
+        "warehouse_name string, start_time timestamp_ntz, end_time timestamp_ntz, avg_running decimal(38,9), avg_queued_load decimal(38,9), avg_blocked decimal(38,9)",
+    )
+    found = {r.object_id: tuple(r)[1:] for r in costs.warehouse_tuning_report(objects, statements, load, metered).collect()}
+    assert found.keys() == {1, 2}
+    assert found[1] == ("W", "S", D("2.5"), 2, 1, pytest.approx(0.875), 2, True, True)
+    assert found[2] == ("idle", None, None, 0, 0, None, 0, False, False)
+
+
+def test_approximate_customers_per_day(spark):
+    first, second = datetime(2025, 5, 1, 23), datetime(2025, 5, 2)
+    header = spark.createDataFrame([(first, 1), (first, 1), (first, 2), (first, None), (second, None)], "order_ts timestamp_ntz, customer_id long")
+    assert rows(sales.approx_daily_unique_customers(header)) == [(date(2025, 5, 1), 2), (date(2025, 5, 2), 0)]

@@ -7,7 +7,7 @@ Spark cannot overwrite what it still reads.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from wharf.functions.time import midnight, parse_as_of, ts_lit
 from wharf.session import run_folder
-from wharf.sources.tables import read_if_there
+from wharf.sources.tables import SCHEMA_PREFIX, read_if_there, table_path
 
 # Clock of the demo-data re-date.
 REDATE_AS_OF = datetime(2001, 8, 2, 12, 0, 0)
 
+HIDDEN = "*********"
+"""What redacting views show in place of a value."""
+
 
 def snapshot_tables(spark: SparkSession, sources: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
     """Copy whole tables to ``target_dir/<name>``, leaving targets that already exist untouched.
@@ -107,6 +110,31 @@ def insert_rows(df: DataFrame, table: str, overwrite: bool = False) -> None:
     aligned.write.insertInto(table, overwrite=overwrite)
 
 
+def create_view(
+    spark: SparkSession, view: str, source: str, columns: Sequence[str] | None = None, hidden: Mapping[str, str] | None = None, where: str | None = None
+) -> DataFrame:
+    """Create or replace a view of a named table or view; returns its rows.
+
+    It shows the given columns, or all the source has now, and a fixed text in place of each ``hidden`` one. ``where``
+    is a condition in SQL that its rows meet.
+    """
+    hidden = hidden or {}
+    shown = columns or spark.sql(f"SELECT * FROM {source}").columns
+    names = {c: f"`{c.replace('`', '``')}`" for c in shown}
+    texts = {c: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "' AS " for c, text in hidden.items()}
+    condition = "" if where is None else f" WHERE {where}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(texts.get(c, '') + name for c, name in names.items())} FROM {source}{condition}")
+    return spark.table(view)
+
+
+def name_tables(spark: SparkSession, data_dir: str, names: Iterable[str], schema: str) -> str:
+    """Offer tables of a data folder by name, as views in a schema; returns what reports take in place of the folder."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name in names:
+        create_view(spark, f"{schema}.{name}", f"parquet.`{table_path(data_dir, name)}`")
+    return SCHEMA_PREFIX + schema
+
+
 def apply_employee_migrations(
     spark: SparkSession, seed_rows: DataFrame, location: str, table: str = "employee", view: str = "employee_vw"
 ) -> DataFrame:
@@ -120,8 +148,7 @@ def apply_employee_migrations(
     create_table(spark, table, "id BIGINT, name STRING, dob DATE, ssn STRING, department STRING", location)
     insert_rows(seed_rows.join(spark.table(table).select("id"), "id", "left_anti"), table)
     add_column(spark, table, "created_at", "TIMESTAMP_NTZ")
-    spark.table(table).select("id", "name", "dob", F.lit("*********").alias("ssn"), "department").createOrReplaceTempView(view)
-    return spark.table(view)
+    return create_view(spark, view, table, ["id", "name", "dob", "ssn", "department"], {"ssn": HIDDEN})
 
 
 def load_members(customers: DataFrame, table: str = "members", location: str | None = None) -> DataFrame:
@@ -134,7 +161,5 @@ def load_members(customers: DataFrame, table: str = "members", location: str | N
     create_table(spark, table, "customer_id BIGINT, first_name STRING, last_name STRING, e_mail STRING", location)
     add_column(spark, table, "created_at", "TIMESTAMP_NTZ")
     insert_rows(customers.select("customer_id", "first_name", "last_name", "e_mail"), table, overwrite=True)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {table}_vw AS SELECT customer_id, first_name, last_name, '*********' AS e_mail FROM {table}"
-    )
+    create_view(spark, f"{table}_vw", table, ["customer_id", "first_name", "last_name", "e_mail"], {"e_mail": HIDDEN})
     return spark.table(table)

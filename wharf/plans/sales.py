@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from wharf.operators import members, orders, sales, sales_partials
 from wharf.operators.export import export_csv, read_csv
+from wharf.operators.tables import name_tables
 from wharf.session import run_folder
-from wharf.sources.tables import read_table
+from wharf.sources.tables import SALES_TABLES, read_table
 
 RECENT_ORDERS_SCHEMA = T.StructType(
     [
@@ -198,3 +199,8 @@ def sales_period_partials(spark: SparkSession, data_dir: str, as_of=None, output
 def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many loyalty members order again in the months after their first order, and what they spend."""
     return members.member_retention(read_table(spark, data_dir, "order_header"))
+
+
+def named_table_kpis(spark: SparkSession, data_dir: str, schema: str = "wharf_sales", **params) -> DataFrame:
+    """Headline figures read by table name, after the folder's sales tables were given names in a schema."""
+    return sales_kpis(spark, name_tables(spark, data_dir, SALES_TABLES, schema), **params)

@@ -4,6 +4,9 @@ A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Readers select only the columns a report needs, so the scan's ``ReadSchema``
 stays narrow; filters written on the returned DataFrame reach the scan as
 ``PushedFilters``.
+
+Tables and views of the catalogue are read by name: wherever a report takes a data
+folder, ``schema:<name>`` stands for a schema that holds the tables.
 """
 
 from __future__ import annotations
@@ -48,13 +51,19 @@ ACCOUNT_OBJECT_COLUMNS = (
 )
 
 
+SCHEMA_PREFIX = "schema:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read table ``name`` of ``data_dir``, optionally projected to ``columns``."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` of ``data_dir``, a folder or ``schema:<name>``, optionally projected to ``columns``."""
+    if data_dir.startswith(SCHEMA_PREFIX):
+        df = spark.table(f"{data_dir.removeprefix(SCHEMA_PREFIX)}.{name}")
+    else:
+        df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
 
