@@ -40,7 +40,7 @@ def test_benchmark_overlap_equals_a_plain_search(spark, documents, monkeypatch):
 
 
 def test_language_model_counts_exactly_and_prefers_seen_text(documents, monkeypatch):
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 5)  # so that most words are joined
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 500)  # so that words are counted in many buckets
     train = {i: t for i, t in enumerate([*ODD_TEXTS, prose(1, 200), prose(2, 200)])}
     docs = train | {50: prose(1, 200), 51: prose(3, 200)}
     split = lambda t: [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w] + [None]
@@ -84,6 +84,16 @@ def test_two_words_of_history_tell_the_next(documents):
     assert scores[1] > scores[2] + 60  # a tenth as likely for each line
 
 
+def test_no_part_of_the_model_passes_through_the_driver(spark, documents, monkeypatch):
+    def refused(*_):
+        raise AssertionError("the model was sent to the driver or from it")
+
+    docs = documents((i, prose(i, 50)) for i in range(20))
+    monkeypatch.setattr(type(docs), "toArrow", refused)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refused)
+    assert language_model.score(docs, docs).count() == 20
+
+
 def test_toxicity_on_held_out_rows(spark, documents):
     # Made-up insults, spread over ordinary text, mark half of the rows.
     texts = [(i, prose(i, 40) + (f" {('blorf', 'snarkle')[i % 4 // 2]}{'xyz'[i % 3]} you" if i % 2 else "")) for i in range(400)]
