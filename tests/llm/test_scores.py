@@ -84,6 +84,41 @@ def test_two_words_of_history_tell_the_next(documents):
     assert scores[1] > scores[2] + 60  # a tenth as likely for each line
 
 
+def test_priors_are_chosen_on_every_training_text(documents):
+    # Made-up words: thousands of tiny texts without order, and three long ones that share their phrases.
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{k}x{j}" for j in range(4)) for k in range(400)]
+    train = {i: " ".join(f"w{rng.randrange(6000)}" for _ in range(2)) for i in range(4000)}
+    train |= {5000 + i: " ".join(rng.sample(phrases, 400)) for i in range(3)}
+    asked = " ".join(rng.sample(phrases, 20))
+
+    def runs(text):
+        padded = ("", *text.split(), "")
+        return [padded[max(k - 2, 0) : k + 1] for k in range(1, len(padded))]
+
+    def tails(text):
+        return Counter(run[-n:] for run in runs(text) for n in (1, 2, 3) if len(run) >= n)
+
+    counts = Counter(run for text in train.values() for run in tails(text).elements())
+    total, vocabulary = sum(n for run, n in counts.items() if len(run) == 1), sum(len(run) == 1 for run in counts)
+
+    def evidence(text, own):
+        """Per token: its count, then that of each longer run that ends with it and of the run's history."""
+        seen = lambda run: counts[run] - own[run]
+        return [[seen(r[-1:]), seen(r[-2:]), seen(r[-2:-1]), *((seen(r), seen(r[:-1])) if len(r) == 3 else (0, 0))] for r in runs(text)]
+
+    def plain(rows, one, two):
+        own, pair, before, triple, before_two = np.array(rows).T
+        chance = (pair + one * (own + 0.5) / (total + 0.5 * (vocabulary + 1))) / (before + one)
+        return np.log10((triple + two * chance) / (before_two + two)).sum()
+
+    priors = [(one, two) for one in language_model.PRIORS for two in language_model.PRIORS]
+    left_out = [row for text in train.values() for row in evidence(text, tails(text))]
+    best = max(priors, key=lambda p: plain(left_out, *p))
+    score = language_model.score(documents([(1, asked)]), documents(train.items())).first().score
+    assert score == pytest.approx(plain(evidence(asked, Counter()), *best), rel=0.002)
+
+
 def test_no_part_of_the_model_passes_through_the_driver(spark, documents, monkeypatch):
     def refused(*_):
         raise AssertionError("the model was sent to the driver or from it")
