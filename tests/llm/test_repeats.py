@@ -61,3 +61,8 @@ def test_rows_keep_their_other_columns(documents):
 
 def test_empty_table(documents):
     assert repeats.remove_repeats(documents([])).count() == 0
+
+
+def test_cut_texts_go_through_python_once(documents):
+    plan = repeats.without_repeats(documents([(1, prose(1, 100)), (2, "short")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "MapInArrow" not in plan.split("Union")[0]
