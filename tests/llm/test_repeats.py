@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+
 from tests.llm.conftest import ODD_TEXTS, prose
 from wharf.llm import repeats
 
@@ -66,3 +68,11 @@ def test_empty_table(documents):
 def test_cut_texts_go_through_python_once(documents):
     plan = repeats.without_repeats(documents([(1, prose(1, 100)), (2, "short")]))._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "MapInArrow" not in plan.split("Union")[0]
+
+
+def test_sorted_keys_take_little_room():
+    # The keys of one text block in one of 200 buckets.
+    keys = np.sort(np.random.default_rng(1).integers(7 << 56, (7 << 56) + (1 << 64) // 200, 1000, np.uint64))
+    assert (repeats._keys(repeats._planes(keys)) == keys).all()
+    assert len(repeats._planes(keys)) < 6.5 * len(keys)
+    assert len(repeats._keys(repeats._planes(keys[:0]))) == 0
