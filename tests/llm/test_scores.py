@@ -184,7 +184,19 @@ def test_licence_notices_inside_longer_lines(documents):
     assert found == {(100 + i, family) for i, (family, _) in enumerate(notices)}
 
 
-def test_repeated_paragraphs_count_once_in_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(licenses, "SAMPLE_PARAGRAPHS", 5)
+def test_repeated_paragraphs_count_once_in_the_sample(spark):
     lines = spark.createDataFrame([(f"line {i % 10}",) for i in range(200)], "paragraph string")
-    assert len({r.paragraph for r in licenses._sample(lines).collect()}) == 5
+    assert sum(r.n for r in licenses._ordinary(licenses._with_terms(lines)).collect()) == 10
+
+
+def test_every_ordinary_paragraph_trains_the_licence_classifier(spark, documents, monkeypatch):
+    train, learned = licenses.train, []
+
+    def counted(ordinary):
+        learned.append(sum(r.n for r in ordinary.collect()))
+        return train(ordinary)
+
+    monkeypatch.setattr(licenses, "train", counted)
+    docs = documents([(i, "\n".join(f"line {i} {k} of the text" for k in range(100))) for i in range(70)] + [(99, "All rights reserved.")])
+    assert [(r.doc_id, r.family) for r in licenses.find_notices(docs).collect()] == [(99, "reserved")]
+    assert learned == [7000]
