@@ -39,6 +39,32 @@ def test_every_repeated_string_goes(documents):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == left(texts)
 
 
+def test_repeated_words_go_though_shorter(documents):
+    words = prose(9, 60).split()
+    passage, short = " ".join(words[:50]), " ".join(words[:49])
+    assert len(passage) < SIZE
+    long = prose(8, 60).replace(" ", "").replace("\n", "") + prose(7, 60)
+    texts = {
+        1: f"{prose(1, 90)} {passage} {prose(2, 40)}",
+        2: f"{passage} {prose(3, 90)}",
+        3: f"{short} {prose(4, 90)}",
+        4: f"{prose(5, 90)}{long}",
+        5: f"{long}{prose(6, 90)}",
+        6: "a " * 50 + prose(10, 20),
+        7: prose(11, 20) + " b" + " a" * 50,
+    }
+    cut = {r.doc_id: r.text for r in repeats.without_repeats(documents(texts.items())).collect()}
+    assert cut == {
+        1: f"{prose(1, 90)}  {prose(2, 40)}",
+        2: f" {prose(3, 90)}",
+        3: texts[3],
+        4: prose(5, 90),
+        5: prose(6, 90),
+        6: " " + prose(10, 20),
+        7: prose(11, 20) + " b ",
+    }
+
+
 def test_filler_is_reduced_before_the_shuffle(documents, monkeypatch):
     sizes = documents([]).sparkSession.sparkContext.accumulator(0)
     merged = repeats._merged
