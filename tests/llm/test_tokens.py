@@ -42,6 +42,41 @@ def test_fragments_are_forgotten(tokenizer_file, monkeypatch):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture
+def codec(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return bpe.Codec(file.read())
+
+
+def encoded(codec, texts):
+    data = [t.encode() for t in texts]
+    ids, firsts = codec.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    return [ids[a:b].tolist() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows(codec):
+    words, marks = prose(1, 40).replace(".", "").split(), ",.;:!?)"
+    text = "".join(f" {word}{mark}" for word in words for mark in marks)
+    assert encoded(codec, [text]) == [codec.tokenizer.encode(text, add_special_tokens=False).ids]
+    assert len(codec.keys) == len(set(words)) + len(marks)
+
+
+def test_marks_between_words(codec):
+    """Made-up strings of letters, digits, marks and spaces in any order."""
+    rng = np.random.default_rng(5)
+    parts = [*"aZst19 \n\t'.,|<>(_-\"", "é", "\u0301", "…", "²", "\u00a0", "'s", "'ll", " the", "<|endoftext|>", "  "]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 30))) for _ in range(2000)]
+    assert encoded(codec, texts) == [codec.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_that_are_added_tokens(codec):
+    """Letters that the vocabulary alone would put together differently."""
+    codec.tokenizer.add_tokens(["abc", "the"])
+    text = prose(3, 300) + " abcabc the other"
+    ids = codec.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded(bpe.Codec(codec.tokenizer.to_str()), [text]) == [ids]
+
+
 def test_length_histogram(documents, tokenizer_file, expected):
     sizes = [len(x) for x in expected]
     table = lengths.length_histogram(documents(enumerate(TEXTS)), tokenizer_file).cache()
